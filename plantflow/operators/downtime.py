@@ -14,6 +14,7 @@ from plantflow.config import DEFAULT_CONFIG, PlantConfig
 from plantflow.functions.dates import month_start
 from plantflow.functions.keys import machine_key
 from plantflow.operators.stops import stop_rows_typed
+from plantflow.functions import sql_fragments as sqlf
 
 
 def dated_stops(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -75,3 +76,17 @@ def approx_stop_quantiles(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG,
             .agg(F.count(F.lit(1)).alias("stops"), q.alias("q"))
             .select("machine_key", "stops", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+# Reference SQL (DuckDB) of downtime_by_reason and reason_vocabulary, for tests.
+DOWNTIME_BY_REASON_SQL = f"""WITH {sqlf.stop_kept_cte()},
+g AS (SELECT {sqlf.code_key('machine')} AS machine_key, reason, count(*) AS stops, sum(seconds) / 3600.0 AS stop_h
+      FROM stop_kept WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT machine_key, reason, stops, stop_h,
+  CASE WHEN sum(stop_h) OVER (PARTITION BY machine_key) > 0
+       THEN stop_h / sum(stop_h) OVER (PARTITION BY machine_key) END AS share,
+  CAST(row_number() OVER (PARTITION BY machine_key ORDER BY stop_h DESC, reason ASC) AS INT) AS rank
+FROM g"""
+
+REASON_VOCABULARY_SQL = f"""WITH r AS (SELECT {sqlf.trim('message')} AS reason, count(*) AS rows FROM stop_log GROUP BY 1)
+SELECT reason, rows, lower(reason) AS folded, count(*) OVER (PARTITION BY lower(reason)) AS variants FROM r"""

@@ -46,8 +46,14 @@ def lots_enriched(lots: DataFrame, stops: DataFrame, standards: DataFrame,
     """
     lot_groups = lot_summary_from_kept(_in_days(kept_lot_rows(lots, cfg), days), cfg)
     stop_keys = stop_hours_by_key(_in_days(kept_stop_rows(stops, cfg), days))
-    std = first_standard_rows(standards).drop("row_no", "rows")
+    return enrich_groups(lot_groups, stop_keys, standards)
+
 
+def enrich_groups(lot_groups: DataFrame, stop_keys: DataFrame, standards: DataFrame) -> DataFrame:
+    """Join lot summary rows to per-key stop totals (event_key, stop_s[, reason_h]) and standards."""
+    if "reason_h" not in stop_keys.columns:
+        stop_keys = stop_keys.withColumn("reason_h", F.lit(None).cast("map<string,double>"))
+    std = first_standard_rows(standards).drop("row_no", "rows")
     joined = (lot_groups
               .join(stop_keys, "event_key", "left")
               .withColumn("part_code", no_ascii_spaces(F.col("part_code")))

@@ -11,6 +11,7 @@ from plantflow.functions.keys import event_key
 from plantflow.functions.numbers import to_number
 from plantflow.functions.text import trim_text
 from plantflow.sources.feeds import LOT_MEASURES
+from plantflow.functions import sql_fragments as sqlf
 
 GROUP_KEYS = ("day", "machine", "part_code")
 
@@ -76,3 +77,7 @@ def lot_rejects(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame
               .when(~(net > cfg.min_net_s), F.lit("net_time"))
               .when(day.isNull(), F.lit("day")))
     return lots.select(*raw_cols, reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) of lot_summary, for tests.
+LOT_SUMMARY_SQL = f"WITH {sqlf.lot_summary_cte()}\nSELECT * FROM lot_summary"

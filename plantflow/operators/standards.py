@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantflow.functions.keys import standard_key
 from plantflow.functions.numbers import to_comma_number
+from plantflow.functions import sql_fragments as sqlf
 
 
 def with_standard_key(standards: DataFrame) -> DataFrame:
@@ -62,3 +63,13 @@ def standards_conflicts(standards: DataFrame) -> DataFrame:
                     F.col("f.row_no").alias("first_row_no"),
                     F.col("f.gph").alias("first_gph"), F.col("f.mul").alias("first_mul"),
                     "min_gph", "max_gph", "min_mul", "max_mul"))
+
+
+# Reference SQL (DuckDB) of standards_first, for tests.
+STANDARDS_FIRST_SQL = f"""SELECT standard_key, row_no, part_name, {sqlf.comma_num('gph')} AS gph,
+  {sqlf.comma_num('mul')} AS mul, {sqlf.comma_num('divisor')} AS divisor, rows
+FROM (SELECT *, {sqlf.squeeze('machine')} || {sqlf.squeeze('part_code')} AS standard_key,
+        row_number() OVER (PARTITION BY {sqlf.squeeze('machine')} || {sqlf.squeeze('part_code')} ORDER BY row_no) AS rn,
+        count(*) OVER (PARTITION BY {sqlf.squeeze('machine')} || {sqlf.squeeze('part_code')}) AS rows
+      FROM part_standards)
+WHERE rn = 1"""

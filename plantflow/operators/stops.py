@@ -10,6 +10,7 @@ from plantflow.functions.dates import stop_start
 from plantflow.functions.keys import event_key
 from plantflow.functions.numbers import to_hours_2dp, to_number
 from plantflow.functions.text import trim_text
+from plantflow.functions import sql_fragments as sqlf
 
 
 def stop_rows_typed(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -76,3 +77,13 @@ def stop_rejects(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFra
     return (stops.select("start", "machine", "recipe", "seconds", "message", "exported_at",
                          reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB) of stop_summary and stops_by_reason, for tests.
+STOP_SUMMARY_SQL = f"""WITH {sqlf.stop_kept_cte()}
+SELECT {sqlf.event_key('day', 'machine', 'recipe')} AS event_key, sum(seconds) AS stop_s
+FROM stop_kept GROUP BY 1"""
+
+STOPS_BY_REASON_SQL = f"""WITH {sqlf.stop_kept_cte()}
+SELECT {sqlf.event_key('day', 'machine', 'recipe')} AS event_key, reason, sum(seconds) AS stop_s
+FROM stop_kept GROUP BY 1, 2"""

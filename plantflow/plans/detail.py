@@ -12,6 +12,7 @@ from plantflow.operators.lots import lot_summary
 from plantflow.operators.standards import first_standard_rows, standards_first
 from plantflow.plans import rosters
 from plantflow.sources.feeds import Feeds
+from plantflow.functions import sql_fragments as sqlf
 
 
 def _enriched(feeds: Feeds, cfg: PlantConfig) -> DataFrame:
@@ -83,3 +84,12 @@ def effective_rate_vs_standard(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG)
     actual = F.col("qty") / F.col("mul") / net_h
     return j.select("standard_key", net_h.alias("net_h"), "qty", actual.alias("actual_gph"), "gph",
                     (actual / F.col("gph")).alias("ratio"))
+
+
+# Reference SQL (DuckDB) of machine_history, for tests.
+MACHINE_HISTORY_SQL = f"""WITH {sqlf.lot_summary_cte()}
+SELECT l.machine, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS active_days,
+  sum(qty) AS qty, sum(net_s) / 3600.0 AS net_h,
+  coalesce(bool_or(r.machine IS NOT NULL), false) AS on_roster
+FROM lot_summary l LEFT JOIN (SELECT DISTINCT machine FROM machine_roster) r ON r.machine = l.machine
+GROUP BY l.machine"""

@@ -16,6 +16,7 @@ from plantflow.functions.numbers import PLAIN_DECIMAL
 from plantflow.functions.text import squeeze_key, trim_text
 from plantflow.operators.injection import alias_machines
 from plantflow.sources.feeds import LOG_COUNTERS, LOT_MEASURES, Feeds
+from plantflow.functions import sql_fragments as sqlf
 
 FEED_NAMES = ("lot_log", "stop_log", "part_standards", "injection_log", "machine_roster")
 
@@ -140,3 +141,21 @@ def standard_key_collisions(feeds: Feeds) -> DataFrame:
         F.array_sort(F.collect_list(F.concat_ws("|", "m", "p"))).alias("pairs"))
     return g.filter(F.col("_n") >= 2).select("standard_key", "pairs")
 
+
+# Reference SQL (DuckDB) of late_arrivals and duplicate_lot_rows, for tests.
+def _lag_sql(d: str, t: str, name: str, table: str) -> str:
+    lag = f"datediff('day', {d}, CAST({t} AS DATE))"
+    band = (f"CASE WHEN {lag} < 0 THEN 'before' WHEN {lag} = 0 THEN '0' WHEN {lag} = 1 THEN '1' "
+            f"WHEN {lag} <= 7 THEN '2-7' ELSE '8+' END")
+    return f"SELECT '{name}' AS table_name, {band} AS band FROM {table} WHERE {d} IS NOT NULL"
+
+
+LATE_ARRIVALS_SQL = f"""SELECT table_name, band, count(*) AS rows FROM (
+  {_lag_sql(sqlf.strict_dmy('day'), 'exported_at', 'lot_log', 'lot_log')}
+  UNION ALL {_lag_sql(sqlf.stop_day('start'), 'exported_at', 'stop_log', 'stop_log')}
+  UNION ALL {_lag_sql(sqlf.dmy_or_ymd('day'), 'entered_at', 'injection_log', 'injection_log')}
+) GROUP BY 1, 2"""
+
+DUPLICATE_LOT_ROWS_SQL = """SELECT day, machine, part_code, qty, net_s, process_s, planned_stops, unplanned_stops,
+  short_stops, setup, exported_at, count(*) AS copies
+FROM lot_log GROUP BY ALL HAVING count(*) >= 2"""

@@ -13,10 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.config import DEFAULT_CONFIG
-from plantflow.operators import downtime, enrichment, injection, lots as lot_ops, standards as std_ops, stops as stop_ops
+from plantflow.operators import downtime, enrichment, graph, injection, lots as lot_ops, standards as std_ops, stops as stop_ops
 from plantflow.plans import detail, history, injection_checks, oee_reports, profiling, publish, stop_lot_checks
 from plantflow.sources.feeds import load_feeds
-from plantflow.sources.workspace import run_dir
+from plantflow.sources.workspace import run_dir, shared_dir
 
 CFG = DEFAULT_CONFIG
 # First and last production date of the plant history the calendar-fill query covers.
@@ -327,3 +327,8 @@ def daily_run(spark: SparkSession, base: str) -> DataFrame:
 def daily_oee_backfill(spark: SparkSession, base: str) -> DataFrame:
     path = os.path.join(run_dir(spark, "oee-history"), "daily_oee")
     return publish.daily_oee_backfill(spark, load_feeds(spark, base), path, BACKFILL[0], BACKFILL[1], CFG)
+
+
+def part_identity_components(spark: SparkSession, base: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.part_identity_components(load_feeds(spark, base).standards)

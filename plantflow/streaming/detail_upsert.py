@@ -1,0 +1,91 @@
+"""Keep the detail table current by merging export batches by event key.
+
+Lot and stop exports arrive as files in export-date order.  Each
+micro-batch adds its rows to two additive partial logs (lot group sums,
+stop seconds per event key and reason), then recomputes the detail rows of
+every event key the batch touched from the folded partials and appends
+them, tagged with the batch, to the detail change log.  The current detail
+table holds, per event key, the rows of the newest batch that touched it;
+untouched keys keep their rows.  A micro-batch may carry several export
+dates; applying them together equals applying them one after another,
+because a later batch replaces a key's rows with ones computed from all
+rows so far.  The streaming checkpoint records the applied files, and the
+newest applied export date is kept with each batch's rows.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from plantflow.config import DEFAULT_CONFIG, PlantConfig
+from plantflow.functions.numbers import to_hours_2dp
+from plantflow.operators.enrichment import enrich_groups
+from plantflow.operators.lots import GROUP_KEYS, kept_lot_rows, lot_summary_from_kept
+from plantflow.operators.stops import kept_stop_rows
+from plantflow.sources.feeds import LOT_MEASURES
+from plantflow.streaming.live import _start, _write_batch, with_batch
+from plantflow.streaming.summaries import read_export_stream
+
+DETAIL_UPSERT_COLUMNS = ("event_key", "day", "machine", "part_code", "qty", "net_s", "process_s", "stop_h",
+                         "standard_key", "gph", "mul", "part_name", "injection_key")
+
+
+def run_detail_upsert(spark: SparkSession, lot_dir: str, stop_dir: str, standards: DataFrame,
+                      checkpoint_dir: str, table_dir: str, cfg: PlantConfig = DEFAULT_CONFIG,
+                      files_per_batch: int = 1) -> None:
+    lot_log, stop_log = os.path.join(table_dir, "lot_parts"), os.path.join(table_dir, "stop_parts")
+    detail_log = os.path.join(table_dir, "detail")
+    lots = kept_lot_rows(read_export_stream(spark, lot_dir, "lot_log", files_per_batch), cfg).select(
+        F.lit("lot").alias("kind"), "day", "machine", "part_code", *LOT_MEASURES,
+        F.lit(None).cast("string").alias("event_key"), F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("double").alias("seconds"), F.to_date("exported_at").alias("export_day"))
+    stops = kept_stop_rows(read_export_stream(spark, stop_dir, "stop_log", files_per_batch), cfg).select(
+        F.lit("stop").alias("kind"), "day", F.lit(None).cast("string").alias("machine"),
+        F.lit(None).cast("string").alias("part_code"), *[F.lit(None).cast("double").alias(m) for m in LOT_MEASURES],
+        "event_key", "reason", "seconds", F.to_date("exported_at").alias("export_day"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        lot_part = (b.filter(F.col("kind") == "lot").groupBy(*GROUP_KEYS)
+                    .agg(*[F.sum(m).alias(m) for m in LOT_MEASURES]))
+        stop_part = (b.filter(F.col("kind") == "stop").groupBy("event_key", "reason")
+                     .agg(F.sum("seconds").alias("stop_s")))
+        last_export = b.agg(F.max("export_day")).first()[0]
+        _write_batch(lot_part, lot_log, batch_id)
+        _write_batch(stop_part, stop_log, batch_id)
+        b.unpersist()
+        lot_all = spark.read.schema(with_batch(lot_part)).parquet(lot_log)
+        stop_all = spark.read.schema(with_batch(stop_part)).parquet(stop_log)
+        groups_all = lot_summary_from_kept(lot_all.drop("batch_id"), cfg)
+        touched = (groups_all.join(lot_all.filter(F.col("batch_id") == batch_id)
+                                   .select(*GROUP_KEYS).distinct(), list(GROUP_KEYS), "left_semi")
+                   .select("event_key")
+                   .unionByName(stop_all.filter(F.col("batch_id") == batch_id).select("event_key"))
+                   .distinct())
+        groups = groups_all.join(touched, "event_key", "left_semi")
+        by_reason = (stop_all.join(touched, "event_key", "left_semi")
+                     .groupBy("event_key", "reason").agg(F.sum("stop_s").alias("stop_s")))
+        stop_keys = by_reason.groupBy("event_key").agg(
+            F.sum("stop_s").alias("stop_s"),
+            F.map_from_entries(F.collect_list(F.struct("reason", to_hours_2dp("stop_s")))).alias("reason_h"))
+        rows = enrich_groups(groups, stop_keys, standards).withColumn(
+            "applied_through", F.lit(last_export).cast("date"))
+        _write_batch(rows, detail_log, batch_id)
+
+    _start(lots.unionByName(stops), handle, checkpoint_dir, "detail_upsert")
+
+
+def current_detail(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per event key, the rows of the newest batch that touched it."""
+    log = spark.read.parquet(os.path.join(table_dir, "detail"))
+    newest = F.max("batch_id").over(Window.partitionBy("event_key"))
+    return log.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).select(
+        *DETAIL_UPSERT_COLUMNS)
+
+
+def applied_through(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest export date applied so far."""
+    return spark.read.parquet(os.path.join(table_dir, "detail")).agg(F.max("applied_through").alias("applied_through"))
