@@ -23,9 +23,9 @@ def _gated(text: Column, shape: str, fmt: str) -> Column:
     return F.when(text.rlike(shape), F.try_to_date(text, fmt))
 
 
-def strict_dmy(c) -> Column:
+def strict_dmy(c, trimmed: bool = False) -> Column:
     """Exactly d/M/yyyy (1-2 digit day and month, 4-digit year), else null."""
-    t = trim_text(c)
+    t = col_of(c) if trimmed else trim_text(c)
     return _gated(t, DMY4, "d/M/yyyy")
 
 
@@ -62,6 +62,22 @@ def day_first_date(date_part: Column) -> Column:
     )
 
 
+def stamp_part_columns(trimmed) -> dict:
+    """Date text and H, mm, ss of an already trimmed 'date[ H:mm[:ss]]' cell, as columns."""
+    t = col_of(trimmed)
+    return {
+        "_date_part": F.when(t.rlike(_STAMP), F.regexp_extract(t, _STAMP, 1)),
+        "_hh": F.regexp_extract(t, _STAMP, 3),
+        "_mm": F.regexp_extract(t, _STAMP, 4),
+        "_ss": F.regexp_extract(t, _STAMP, 6),
+    }
+
+
+def stop_start_from_parts(date_part, hh, mm, ss):
+    """(day, started_at) from the columns of :func:`stamp_part_columns`."""
+    return _start_from(col_of(date_part), col_of(hh) != F.lit(""), col_of(hh), col_of(mm), col_of(ss))
+
+
 def stop_start(c):
     """(day, started_at) of a stop start: day-first date with an optional time.
 
@@ -69,6 +85,10 @@ def stop_start(c):
     are null.  started_at is midnight when no time is given.
     """
     date_part, has_time, hh, mm, ss = _stamp_parts(c)
+    return _start_from(date_part, has_time, hh, mm, ss)
+
+
+def _start_from(date_part, has_time, hh, mm, ss):
     d = day_first_date(date_part)
     h = hh.try_cast("int")
     m = mm.try_cast("int")

@@ -17,7 +17,15 @@ from plantflow.functions.text import code_key, col_of, no_ascii_spaces, squeeze_
 
 
 def iso_day(day) -> Column:
-    return F.date_format(col_of(day), "yyyy-MM-dd")
+    """A date as yyyy-MM-dd (a date cast to text is ISO)."""
+    return col_of(day).cast("string")
+
+
+def trimmed_event_key(day, machine, part) -> Column:
+    """event_key from already trimmed machine and part texts."""
+    return F.concat(F.coalesce(iso_day(day), F.lit("NaT")), F.lit("_"),
+                    no_ascii_spaces(F.upper(col_of(machine))), F.lit("_"),
+                    no_ascii_spaces(F.upper(col_of(part))))
 
 
 def event_key(day, machine, part) -> Column:

@@ -16,11 +16,15 @@ from plantflow.functions.text import col_of, trim_text
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def parse_number(trimmed) -> Column:
+    """An already trimmed plain decimal → double; anything else → 0.0."""
+    t = col_of(trimmed)
+    return F.coalesce(F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double")), F.lit(0.0))
+
+
 def to_number(c) -> Column:
     """Trimmed plain decimal → double; anything else → 0.0."""
-    t = trim_text(c)
-    v = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
-    return F.coalesce(v, F.lit(0.0))
+    return parse_number(trim_text(c))
 
 
 def to_comma_number(c) -> Column:

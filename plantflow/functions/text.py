@@ -49,3 +49,14 @@ def code_key(c) -> Column:
 def squeeze_key(c) -> Column:
     """Upper-cased with every white space, U+00A0, U+200B and U+3000 removed."""
     return F.regexp_replace(F.upper(F.coalesce(col_of(c), F.lit(""))), _KEY_JUNK, "")
+
+
+def computed_once(df, columns):
+    """Project ``columns`` (name → Column) through a one-row generator.
+
+    Filters on the result cannot be pushed into the projection, so the
+    optimizer never copies an expensive parse (dates, numbers) into a later
+    filter condition or below a repartition: each row is typed exactly once.
+    """
+    s = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select(F.inline(F.array(s)))

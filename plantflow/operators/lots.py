@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
 from plantflow.functions.dates import strict_dmy
-from plantflow.functions.keys import event_key
-from plantflow.functions.numbers import to_number
-from plantflow.functions.text import trim_text
+from plantflow.functions.keys import event_key, trimmed_event_key
+from plantflow.functions.numbers import parse_number, to_number
+from plantflow.functions.text import computed_once, trim_text
 from plantflow.sources.feeds import LOT_MEASURES
 from plantflow.functions import sql_fragments as sqlf
 
@@ -17,19 +17,24 @@ GROUP_KEYS = ("day", "machine", "part_code")
 
 
 def lot_rows_typed(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every lot row typed: strict d/M/yyyy day, trimmed names, numeric measures, keep flag."""
-    typed = lots.select(
-        strict_dmy("day").alias("day"),
-        trim_text("machine").alias("machine"),
-        trim_text("part_code").alias("part_code"),
-        *[to_number(m).alias(m) for m in LOT_MEASURES],
+    """Every lot row typed: strict d/M/yyyy day, trimmed names, numeric measures, keep flag.
+
+    Cells are trimmed in a first projection and parsed in a second, so each
+    is trimmed once.
+    """
+    text = ("day", "machine", "part_code", *LOT_MEASURES)
+    trimmed = lots.select(*[trim_text(c).alias(c) for c in text], "exported_at")
+    typed = trimmed.select(
+        strict_dmy("day", trimmed=True).alias("day"),
+        "machine", "part_code",
+        *[parse_number(F.col(m)).alias(m) for m in LOT_MEASURES],
         F.col("exported_at"),
     )
-    return typed.select(
-        "*",
-        F.when(F.col("day").isNotNull(), event_key("day", "machine", "part_code")).alias("event_key"),
-        ((F.col("qty") > 0) & (F.col("net_s") > cfg.min_net_s) & F.col("day").isNotNull()).alias("kept"),
-    )
+    return computed_once(typed, {
+        **{c: F.col(c) for c in typed.columns},
+        "event_key": F.when(F.col("day").isNotNull(), trimmed_event_key("day", "machine", "part_code")),
+        "kept": (F.col("qty") > 0) & (F.col("net_s") > cfg.min_net_s) & F.col("day").isNotNull(),
+    })
 
 
 def kept_lot_rows(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:

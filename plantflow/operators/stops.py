@@ -6,30 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
-from plantflow.functions.dates import stop_start
-from plantflow.functions.keys import event_key
-from plantflow.functions.numbers import to_hours_2dp, to_number
-from plantflow.functions.text import trim_text
+from plantflow.functions.dates import stamp_part_columns, stop_start, stop_start_from_parts
+from plantflow.functions.keys import trimmed_event_key
+from plantflow.functions.numbers import parse_number, to_hours_2dp, to_number
+from plantflow.functions.text import computed_once, trim_text
 from plantflow.functions import sql_fragments as sqlf
 
 
 def stop_rows_typed(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every stop row typed: day-first start, seconds, reason, event key, keep flag."""
-    day, started = stop_start("start")
-    typed = stops.select(
+    """Every stop row typed: day-first start, seconds, reason, event key, keep flag.
+
+    Built in stages (trim, split the start into date and time parts, parse)
+    so each cell is trimmed and matched once.
+    """
+    trimmed = stops.select(*[trim_text(c).alias(c) for c in ("start", "machine", "recipe", "seconds", "message")],
+                           "exported_at")
+    parts = trimmed.select("*", *[v.alias(k) for k, v in stamp_part_columns("start").items()])
+    day, started = stop_start_from_parts("_date_part", "_hh", "_mm", "_ss")
+    typed = parts.select(
         day.alias("day"),
         started.alias("started_at"),
-        trim_text("machine").alias("machine"),
-        trim_text("recipe").alias("recipe"),
-        to_number("seconds").alias("seconds"),
-        trim_text("message").alias("reason"),
+        "machine", "recipe",
+        parse_number(F.col("seconds")).alias("seconds"),
+        F.col("message").alias("reason"),
         F.col("exported_at"),
     )
-    return typed.select(
-        "*",
-        event_key("day", "machine", "recipe").alias("event_key"),
-        (F.col("seconds") < cfg.max_stop_s).alias("kept"),
-    )
+    return computed_once(typed, {
+        **{c: F.col(c) for c in typed.columns},
+        "event_key": trimmed_event_key("day", "machine", "recipe"),
+        "kept": F.col("seconds") < cfg.max_stop_s,
+    })
 
 
 def kept_stop_rows(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:

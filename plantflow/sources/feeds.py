@@ -52,18 +52,35 @@ def feed_path(base: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base, f"{name}.{fmt}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster when its files give fewer splits than cores.
+
+    A Parquet row group is the smallest scan split, so an export written as
+    one file of one row group is parsed by a single task.  Parsing text
+    cells is the costly part of every job, so a feed stored in fewer files
+    than there are cores is spread before parsing; a feed stored as many
+    files already has enough splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one feed from ``base`` with its fixed schema (no inference)."""
     schema = FEED_SCHEMAS[name]
     path = feed_path(base, name, fmt)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
-        return (spark.read.schema(schema)
-                .option("header", True).option("multiLine", True)
-                .option("escape", '"').option("nullValue", None)
-                .csv(path))
-    raise ValueError(f"unsupported feed format: {fmt}")
+        df = spark.read.schema(schema).parquet(path)
+    elif fmt == "csv":
+        df = (spark.read.schema(schema)
+              .option("header", True).option("multiLine", True)
+              .option("escape", '"').option("nullValue", None)
+              .csv(path))
+    else:
+        raise ValueError(f"unsupported feed format: {fmt}")
+    return df if name == "machine_roster" else spread(df)
 
 
 @dataclass(frozen=True)
