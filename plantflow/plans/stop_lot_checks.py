@@ -53,10 +53,12 @@ def approx_distinct_parts(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, lg
     The DataSketches HLL sketch counts small sets exactly (it stores the
     hashes themselves until it fills) and keeps a bounded relative error
     for large ones; sketches merge map-side, so no group ever collects its
-    part list.
+    part list.  The sketch ignores empty strings, so every value is given a
+    one-character prefix and a blank part code still counts once.
     """
     s = lot_summary(lots, cfg).select(
         machine_key("machine").alias("machine_key"), code_key("part_code").alias("part"),
         month_start("day").alias("month"))
     return (s.groupBy("machine_key", "month")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("part", lg_k)).cast("double").alias("parts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col("part")), lg_k))
+                 .cast("double").alias("parts")))
