@@ -123,7 +123,9 @@ enriched AS (
     l.qty, l.net_s, l.process_s, l.planned_stops, l.unplanned_stops, l.short_stops, l.setup,
     {hours('coalesce(s.stop_s, 0.0)')} AS stop_h,
     {squeeze('l.machine')} || {squeeze("replace(l.part_code, ' ', '')")} AS standard_key,
-    t.gph, t.mul, t.divisor, t.part_name
+    t.gph, t.mul, t.divisor, t.part_name,
+    strftime(l.day, '%Y-%m-%d') || '_' || replace(l.machine, ' ', '') || '_' ||
+      coalesce(replace(regexp_replace(t.part_name, '^{WS}+|{WS}+$', '', 'g'), ' ', ''), 'nan') AS injection_key
   FROM lot_summary l
   LEFT JOIN stop_sum s ON s.event_key = l.event_key
   LEFT JOIN std_first t ON t.standard_key = {squeeze('l.machine')} || {squeeze("replace(l.part_code, ' ', '')")}
@@ -147,3 +149,28 @@ machine_day AS (
          THEN ((qty / mul_mean) / (net_s / 3600.0)) / gph_mean ELSE 0.0 END AS performance
   FROM rolled
 )"""
+
+
+def injection_unified_cte() -> str:
+    """CTEs log_grouped and unified: the log per injection key joined to the detail rows."""
+    counters = ",\n    ".join(f"{num(c)} AS {c}" for c in ("rejects", "shots", "cavities", "logged_qty", "logged_qty_real"))
+    return f"""log_typed AS (
+  SELECT t.row_no, {dmy_or_ymd('t.day')} AS day, coalesce(r.machine, t.m) AS machine, t.part_name, t.operator_id,
+    {counters}
+  FROM (SELECT *, {trim('machine')} AS m FROM injection_log) t
+  LEFT JOIN (SELECT log_alias, min(machine) AS machine FROM machine_roster
+             WHERE log_alias IS NOT NULL GROUP BY 1) r ON r.log_alias = t.m
+),
+log_keyed AS (
+  SELECT *, strftime(day, '%Y-%m-%d') || '_' || replace(machine, ' ', '') || '_' || replace({trim('part_name')}, ' ', '')
+    AS injection_key
+  FROM log_typed WHERE day IS NOT NULL
+),
+log_grouped AS (
+  SELECT injection_key, min(day) AS day, arg_min(machine, row_no) AS machine, sum(logged_qty) AS logged_qty
+  FROM log_keyed GROUP BY injection_key
+),
+unified AS (
+  SELECT g.injection_key, g.day, g.machine, g.logged_qty, e.net_s, e.process_s, e.stop_h, e.gph, e.mul
+  FROM log_grouped g LEFT JOIN enriched e ON e.injection_key = g.injection_key
+)"""

@@ -20,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        d = tempfile.mkdtemp(prefix="plantflow-")
+        d = tempfile.mkdtemp(prefix="run-plantflow-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(d)
     return d
