@@ -22,9 +22,21 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters spelled out: Unicode White_Space and U+001C..U+001F.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+            + "".join(chr(c) for c in range(0x2000, 0x200b)) + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_text(c) -> Column:
-    """Strip Unicode white space at both ends; a null cell becomes ''."""
-    return F.regexp_replace(F.coalesce(col_of(c), F.lit("")), _EDGE_WS, "")
+    """Strip Unicode white space at both ends; a null cell becomes ''.
+
+    Most cells have nothing to strip, so the regex only runs on cells whose
+    first or last character is white space.
+    """
+    v = F.coalesce(col_of(c), F.lit(""))
+    ws = F.lit(WS_CHARS)
+    edge = (F.instr(ws, F.substring(v, 1, 1)) > 0) | (F.instr(ws, F.substring(v, -1, 1)) > 0)
+    return F.when((v != F.lit("")) & edge, F.regexp_replace(v, _EDGE_WS, "")).otherwise(v)
 
 
 def trim_keep_null(c) -> Column:
@@ -46,6 +58,11 @@ def code_key(c) -> Column:
     return no_ascii_spaces(F.upper(trim_text(c)))
 
 
+def squeeze_spaces(c) -> Column:
+    """Upper-cased with every white space (U+00A0 included) removed; zero-width spaces kept."""
+    return F.regexp_replace(F.upper(F.coalesce(col_of(c), F.lit(""))), r"(?U)[\s\x1c-\x1f]", "")
+
+
 def squeeze_key(c) -> Column:
     """Upper-cased with every white space, U+00A0, U+200B and U+3000 removed."""
     return F.regexp_replace(F.upper(F.coalesce(col_of(c), F.lit(""))), _KEY_JUNK, "")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from plantflow.functions.dates import dmy_or_ymd, stop_start, strict_dmy
 from plantflow.functions.numbers import PLAIN_DECIMAL
-from plantflow.functions.text import squeeze_key, trim_text
+from plantflow.functions.text import squeeze_key, squeeze_spaces, trim_text
 from plantflow.operators.injection import alias_machines
 from plantflow.sources.feeds import LOG_COUNTERS, LOT_MEASURES, Feeds
 from plantflow.functions import sql_fragments as sqlf
@@ -115,9 +115,9 @@ def machine_spellings(feeds: Feeds) -> DataFrame:
         g = (df.select(trim_text("machine").alias("spelling")).groupBy("spelling")
              .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("source"), "spelling", "rows"))
         out = g if out is None else out.unionByName(g)
-    out = out.withColumn("normalised", squeeze_key("spelling"))
+    out = out.withColumn("normalised", squeeze_spaces("spelling"))
     roster = feeds.roster.select(F.col("machine").alias("roster_machine"),
-                                 squeeze_key("machine").alias("normalised")).dropDuplicates(["normalised"])
+                                 squeeze_spaces("machine").alias("normalised")).dropDuplicates(["normalised"])
     return (out.join(F.broadcast(roster), "normalised", "left")
             .select("source", "spelling", "rows", "normalised", "roster_machine",
                     F.coalesce(F.col("spelling") == F.col("roster_machine"), F.lit(False)).alias("exact")))

@@ -11,8 +11,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "plantflow",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
+    """In local mode every task runs inside the driver JVM, so its heap is the
+    executors' memory; the 1 GB default makes eight parsing threads spend
+    their time in garbage collection."""
     b = (SparkSession.builder.master(master).appName(app)
+         .config("spark.driver.memory", driver_memory)
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from plantflow.sources.sinks import CSV_OPTIONS
+
 S = T.StringType()
 TS = T.TimestampNTZType()
 L = T.LongType()
@@ -74,10 +76,7 @@ def read_feed(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        df = (spark.read.schema(schema)
-              .option("header", True).option("multiLine", True)
-              .option("escape", '"').option("nullValue", None)
-              .csv(path))
+        df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unsupported feed format: {fmt}")
     return df if name == "machine_roster" else spread(df)

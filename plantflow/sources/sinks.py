@@ -13,13 +13,19 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame
 
+# CSV as spreadsheets write it: header row, doubled quotes, padding kept.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: Sequence[str] = ()) -> None:
     """Create or replace the table at ``path``; rows sorted by ``order_by`` when given."""
     out = df.orderBy(*order_by) if order_by else df
     w = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        w = w.option("header", True)
+        w = w.options(**CSV_OPTIONS)
     w.save(path)
 
 
