@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.functions.keys import standard_key
@@ -15,15 +15,19 @@ def with_standard_key(standards: DataFrame) -> DataFrame:
 
 
 def standards_typed(standards: DataFrame) -> DataFrame:
-    """One row per sheet row: key, comma-read rates, and whether it is the key's first row."""
+    """One row per sheet row: key, comma-read rates, and whether it is the key's first row.
+
+    The first row number per key is a grouped minimum joined back (combined
+    map-side), so a key repeated on many rows never gathers them in one task.
+    """
     keyed = with_standard_key(standards)
-    first_no = F.min("row_no").over(Window.partitionBy("standard_key"))
-    return keyed.select(
+    first_no = keyed.groupBy("standard_key").agg(F.min("row_no").alias("_first"))
+    return keyed.join(first_no, "standard_key").select(
         "row_no", "standard_key", "part_name",
         to_comma_number("gph").alias("gph"),
         to_comma_number("mul").alias("mul"),
         to_comma_number("divisor").alias("divisor"),
-        (F.col("row_no") == first_no).alias("first"),
+        (F.col("row_no") == F.col("_first")).alias("first"),
     )
 
 

@@ -20,10 +20,17 @@ CSV_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: Sequence[str] = ()) -> None:
-    """Create or replace the table at ``path``; rows sorted by ``order_by`` when given."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: Sequence[str] = (),
+                partition_by: Sequence[str] = ()) -> None:
+    """Create or replace the whole table at ``path``; rows sorted by ``order_by`` when given.
+
+    With ``partition_by`` the table is laid out in one folder per value, so
+    readers filtering on those columns skip the other folders.
+    """
     out = df.orderBy(*order_by) if order_by else df
     w = out.write.mode("overwrite").format(fmt)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
     if fmt == "csv":
         w = w.options(**CSV_OPTIONS)
     w.save(path)

@@ -151,3 +151,41 @@ def test_report_cells(feeds):
     b5 = c[("B", "B 5", "OEE", "15/01 (L)")]
     assert (b5["sheet_row"], b5["sheet_col"]) == (3 + 13, 2)
     assert len(cells) == 6 * 9 * 2
+
+
+def _tab_rows(spark, path):
+    return sorted(map(tuple, spark.read.parquet(path).select("sheet", "sheet_row", "sheet_col", "value").collect()))
+
+
+def test_daily_run_rerun_gives_same_outputs(spark, feeds, tmp_path):
+    out = str(tmp_path / "run")
+    first = sorted(map(tuple, publish.daily_run(spark, feeds, out, CFG).collect()))
+    tabs = _tab_rows(spark, out + "/daily_report")
+    second = sorted(map(tuple, publish.daily_run(spark, feeds, out, CFG).collect()))
+    assert first == second
+    assert _tab_rows(spark, out + "/daily_report") == tabs
+    counts = dict(first)
+    assert counts["detail"] == 5 and counts["B"] == 2 * 9 * 2 and counts["Resumen Semanal"] == 6 * 9 * 5
+    titles = [r for r in tabs if r[0] == "B" and r[2] == 1 and r[3].startswith("---")]
+    assert [(r[1], r[3]) for r in titles] == [(1, "--- B 1 ---"), (14, "--- B 5 ---")]
+    header = sorted(r for r in tabs if r[0] == "B" and r[1] == 2)
+    assert [r[3] for r in header] == ["Métrica", "15/01 (L)", "16/01 (M)"]
+
+
+def test_report_sink_keeps_other_tabs(spark, feeds, tmp_path):
+    path = str(tmp_path / "tabs")
+    cells = publish.daily_report_cells(feeds, CFG)
+    publish.write_report(cells, path, CFG)
+    before = [r for r in _tab_rows(spark, path) if r[0] == "H1"]
+    publish.write_report(cells.filter(F.col("sheet") == "B"), path, CFG)
+    assert [r for r in _tab_rows(spark, path) if r[0] == "H1"] == before
+
+
+def test_backfill_overwrites_only_its_days(spark, feeds, tmp_path):
+    path = str(tmp_path / "history")
+    publish.daily_oee_backfill(spark, feeds, path, date(2024, 1, 8), date(2024, 1, 12), CFG)
+    old = sorted(map(tuple, spark.read.parquet(path).filter("day < '2024-01-15'").collect()))
+    a = sorted(map(tuple, publish.daily_oee_backfill(spark, feeds, path, date(2024, 1, 15), date(2024, 1, 16), CFG).collect()))
+    b = sorted(map(tuple, publish.daily_oee_backfill(spark, feeds, path, date(2024, 1, 15), date(2024, 1, 16), CFG).collect()))
+    assert a == b and len(a) == 6 * 2
+    assert sorted(map(tuple, spark.read.parquet(path).filter("day < '2024-01-15'").collect())) == old
