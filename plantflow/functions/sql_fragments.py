@@ -174,3 +174,39 @@ unified AS (
   SELECT g.injection_key, g.day, g.machine, g.logged_qty, e.net_s, e.process_s, e.stop_h, e.gph, e.mul
   FROM log_grouped g LEFT JOIN enriched e ON e.injection_key = g.injection_key
 )"""
+
+
+def stop_started_at(x: str) -> str:
+    """Full start timestamp (midnight without a time) when :func:`stop_day` is not null."""
+    t = trim(x)
+    hh = f"coalesce(TRY_CAST(regexp_extract({t}, '^{_STAMP}$', 3) AS INT), 0)"
+    mm = f"coalesce(TRY_CAST(regexp_extract({t}, '^{_STAMP}$', 4) AS INT), 0)"
+    ss = f"coalesce(TRY_CAST(regexp_extract({t}, '^{_STAMP}$', 6) AS INT), 0)"
+    return (f"CASE WHEN {stop_day(x)} IS NOT NULL THEN CAST(CAST({stop_day(x)} AS TIMESTAMP) "
+            f"+ to_seconds({hh} * 3600 + {mm} * 60 + {ss}) AS TIMESTAMP) END")
+
+
+def stop_typed_cte() -> str:
+    """CTE stop_typed: every stop row typed, with event key and keep flag."""
+    return f"""stop_typed AS (
+  SELECT day, started_at, machine, recipe, seconds, reason, exported_at,
+    {event_key('day', 'machine', 'recipe')} AS event_key, seconds < 23400 AS kept
+  FROM (SELECT {stop_day('start')} AS day, {stop_started_at('start')} AS started_at,
+          {trim('machine')} AS machine, {trim('recipe')} AS recipe, {num('seconds')} AS seconds,
+          {trim('message')} AS reason, exported_at
+        FROM stop_log)
+)"""
+
+
+def log_typed_cte() -> str:
+    """CTE log_rows: every operator-log row typed (aliased machine, day, counters, key)."""
+    counters = ",\n    ".join(f"{num(c)} AS {c}" for c in ("rejects", "shots", "cavities", "logged_qty", "logged_qty_real"))
+    return f"""log_rows AS (
+  SELECT *, CASE WHEN day IS NOT NULL THEN strftime(day, '%Y-%m-%d') || '_' || replace(machine, ' ', '') || '_'
+              || replace({trim('part_name')}, ' ', '') END AS injection_key
+  FROM (SELECT t.row_no, t.entered_at, {dmy_or_ymd('t.day')} AS day, coalesce(r.machine, t.m) AS machine,
+          t.part_name, t.operator_id, t.shift, {counters}
+        FROM (SELECT *, {trim('machine')} AS m FROM injection_log) t
+        LEFT JOIN (SELECT log_alias, min(machine) AS machine FROM machine_roster
+                   WHERE log_alias IS NOT NULL GROUP BY 1) r ON r.log_alias = t.m)
+)"""

@@ -90,3 +90,19 @@ FROM g"""
 
 REASON_VOCABULARY_SQL = f"""WITH r AS (SELECT {sqlf.trim('message')} AS reason, count(*) AS rows FROM stop_log GROUP BY 1)
 SELECT reason, rows, lower(reason) AS folded, count(*) OVER (PARTITION BY lower(reason)) AS variants FROM r"""
+
+_DATED = f"""{sqlf.stop_kept_cte()},
+dated AS (SELECT *, {sqlf.code_key('machine')} AS machine_key FROM stop_kept WHERE day IS NOT NULL)"""
+
+STOP_DURATION_HISTOGRAM_SQL = f"""WITH {_DATED}
+SELECT machine_key, CASE WHEN seconds <= 0 THEN '<=0' WHEN seconds <= 60 THEN '0-1m' WHEN seconds <= 300 THEN '1-5m'
+  WHEN seconds <= 900 THEN '5-15m' WHEN seconds <= 3600 THEN '15-60m' ELSE '1h+' END AS band,
+  count(*) AS stops, sum(seconds) / 3600.0 AS stop_h
+FROM dated GROUP BY 1, 2"""
+
+REASON_MONTHLY_TREND_SQL = f"""WITH {_DATED}
+SELECT reason, date_trunc('month', day) AS month, count(*) AS stops, sum(seconds) / 3600.0 AS stop_h,
+  count(DISTINCT machine_key) AS machines
+FROM dated GROUP BY 1, 2"""
+
+TOP_DOWNTIME_REASONS_SQL = f"""SELECT machine_key, rank, reason, stop_h FROM ({DOWNTIME_BY_REASON_SQL}) WHERE rank <= 5"""

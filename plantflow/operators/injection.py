@@ -14,6 +14,7 @@ from typing import Optional, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantflow.functions import sql_fragments as sqlf
 from plantflow.functions.dates import dmy_or_ymd, mdy_only
 from plantflow.functions.keys import injection_key, log_part_token
 from plantflow.functions.numbers import to_number
@@ -119,3 +120,9 @@ def injection_unified_as_written(log: DataFrame, roster: DataFrame, enriched: Da
     """The log summary keyed on month-first dates, joined to lots like the corrected one."""
     grouped = group_log(injection_rows_month_first(log, roster))
     return attach_lots(grouped, enriched)
+
+
+# Reference SQL (DuckDB) of injection_rows_typed, for tests.
+INJECTION_ROWS_TYPED_SQL = f"""WITH {sqlf.log_typed_cte()}
+SELECT row_no, entered_at, day, machine, part_name, operator_id, rejects, shots, cavities, logged_qty,
+  logged_qty_real, injection_key FROM log_rows"""

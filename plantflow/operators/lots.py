@@ -86,3 +86,25 @@ def lot_rejects(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame
 
 # Reference SQL (DuckDB) of lot_summary, for tests.
 LOT_SUMMARY_SQL = f"WITH {sqlf.lot_summary_cte()}\nSELECT * FROM lot_summary"
+
+LOT_ROWS_TYPED_SQL = f"""SELECT day, machine, part_code, qty, net_s, process_s, planned_stops, unplanned_stops,
+  short_stops, setup, exported_at,
+  CASE WHEN day IS NOT NULL THEN {sqlf.event_key('day', 'machine', 'part_code')} END AS event_key,
+  (qty > 0 AND net_s > 0 AND day IS NOT NULL) AS kept
+FROM (SELECT {sqlf.strict_dmy('day')} AS day, {sqlf.trim('machine')} AS machine, {sqlf.trim('part_code')} AS part_code,
+        {', '.join(f"{sqlf.num(m)} AS {m}" for m in sqlf.LOT_MEASURES)}, exported_at FROM lot_log)"""
+
+LOT_REJECTS_SQL = f"""SELECT day, machine, part_code, qty, net_s, process_s, planned_stops, unplanned_stops,
+  short_stops, setup, exported_at,
+  CASE WHEN NOT ({sqlf.num('qty')} > 0) THEN 'qty' WHEN NOT ({sqlf.num('net_s')} > 0) THEN 'net_time'
+       WHEN {sqlf.strict_dmy('day')} IS NULL THEN 'day' END AS reason
+FROM lot_log
+WHERE NOT ({sqlf.num('qty')} > 0 AND {sqlf.num('net_s')} > 0 AND {sqlf.strict_dmy('day')} IS NOT NULL)"""
+
+CAPPED_PROCESS_TIME_SQL = f"""WITH lt AS (
+  SELECT {sqlf.strict_dmy('day')} AS day, {sqlf.trim('machine')} AS machine, {sqlf.trim('part_code')} AS part_code,
+    {sqlf.num('qty')} AS qty, {sqlf.num('net_s')} AS net_s, {sqlf.num('process_s')} AS process_s FROM lot_log)
+SELECT day, machine, part_code, sum(process_s) AS raw_process_s, 32400.0 AS process_s,
+  (sum(process_s) - 32400.0) / 3600.0 AS cut_h
+FROM lt WHERE qty > 0 AND net_s > 0 AND day IS NOT NULL
+GROUP BY day, machine, part_code HAVING sum(process_s) > 32400.0"""

@@ -77,3 +77,8 @@ FROM (SELECT *, {sqlf.squeeze('machine')} || {sqlf.squeeze('part_code')} AS stan
         count(*) OVER (PARTITION BY {sqlf.squeeze('machine')} || {sqlf.squeeze('part_code')}) AS rows
       FROM part_standards)
 WHERE rn = 1"""
+
+STANDARDS_TYPED_SQL = f"""SELECT row_no, standard_key, part_name, {sqlf.comma_num('gph')} AS gph,
+  {sqlf.comma_num('mul')} AS mul, {sqlf.comma_num('divisor')} AS divisor,
+  row_no = min(row_no) OVER (PARTITION BY standard_key) AS first
+FROM (SELECT *, {sqlf.squeeze('machine')} || {sqlf.squeeze('part_code')} AS standard_key FROM part_standards)"""

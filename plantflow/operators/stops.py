@@ -93,3 +93,9 @@ FROM stop_kept GROUP BY 1"""
 STOPS_BY_REASON_SQL = f"""WITH {sqlf.stop_kept_cte()}
 SELECT {sqlf.event_key('day', 'machine', 'recipe')} AS event_key, reason, sum(seconds) AS stop_s
 FROM stop_kept GROUP BY 1, 2"""
+
+STOP_ROWS_TYPED_SQL = f"WITH {sqlf.stop_typed_cte()}\nSELECT * FROM stop_typed"
+
+STOP_REJECTS_SQL = f"""SELECT start, machine, recipe, seconds, message, exported_at,
+  CASE WHEN {sqlf.num('seconds')} >= 23400 THEN 'too_long' ELSE 'no_date' END AS reason
+FROM stop_log WHERE {sqlf.num('seconds')} >= 23400 OR {sqlf.stop_day('start')} IS NULL"""

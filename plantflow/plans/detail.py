@@ -93,3 +93,38 @@ SELECT l.machine, min(day) AS first_day, max(day) AS last_day, count(DISTINCT da
   coalesce(bool_or(r.machine IS NOT NULL), false) AS on_roster
 FROM lot_summary l LEFT JOIN (SELECT DISTINCT machine FROM machine_roster) r ON r.machine = l.machine
 GROUP BY l.machine"""
+
+PART_RUNS_SQL = f"""WITH {sqlf.enriched_cte()}
+SELECT e.standard_key, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS days, count(*) AS groups,
+  sum(qty) AS qty, sum(net_s) / 3600.0 AS net_h, sum(stop_h) AS stop_h,
+  bool_or(s.standard_key IS NOT NULL) AS has_standard
+FROM enriched e LEFT JOIN (SELECT DISTINCT standard_key FROM std_first) s ON s.standard_key = e.standard_key
+GROUP BY e.standard_key"""
+
+CHANGEOVERS_SQL = f"""WITH {sqlf.enriched_cte()}
+SELECT machine, day, count(DISTINCT upper(part_code)) AS parts, sum(setup) / 3600.0 AS setup_h,
+  CASE WHEN sum(process_s) > 0 THEN sum(setup) / sum(process_s) ELSE 0.0 END AS setup_share
+FROM enriched GROUP BY 1, 2"""
+
+SETUP_LOSSES_SQL = f"""WITH {sqlf.lot_summary_cte()}
+SELECT machine, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS groups, sum(planned_stops) AS planned_stops,
+  sum(unplanned_stops) AS unplanned_stops, sum(short_stops) AS short_stops, sum(setup) AS setup
+FROM lot_summary WHERE machine IN (SELECT machine FROM machine_roster) GROUP BY 1, 2"""
+
+LOTS_WITHOUT_STANDARD_SQL = f"""WITH {sqlf.enriched_cte()}
+SELECT machine, part_code, min(standard_key) AS standard_key, count(*) AS groups, sum(qty) AS qty,
+  sum(net_s) / 3600.0 AS net_h, min(day) AS first_day, max(day) AS last_day
+FROM enriched WHERE gph IS NULL AND mul IS NULL AND divisor IS NULL AND part_name IS NULL GROUP BY 1, 2"""
+
+STANDARDS_UNUSED_SQL = f"""WITH {sqlf.enriched_cte()},
+f AS (SELECT * FROM (SELECT row_no, part_name, {sqlf.squeeze('machine')} || {sqlf.squeeze('part_code')} AS standard_key,
+        row_number() OVER (PARTITION BY {sqlf.squeeze('machine')} || {sqlf.squeeze('part_code')} ORDER BY row_no) AS rn
+      FROM part_standards) WHERE rn = 1)
+SELECT standard_key, row_no, part_name FROM f WHERE standard_key NOT IN (SELECT standard_key FROM enriched)"""
+
+EFFECTIVE_RATE_VS_STANDARD_SQL = f"""WITH {sqlf.enriched_cte()},
+f AS (SELECT standard_key, {sqlf.comma_num('gph')} AS gph, {sqlf.comma_num('mul')} AS mul FROM std_first),
+g AS (SELECT standard_key, sum(net_s) AS net, sum(qty) AS qty FROM enriched GROUP BY 1)
+SELECT g.standard_key, net / 3600.0 AS net_h, qty, qty / mul / (net / 3600.0) AS actual_gph, gph,
+  qty / mul / (net / 3600.0) / gph AS ratio
+FROM g JOIN f ON f.standard_key = g.standard_key WHERE f.gph > 0 AND f.mul > 0 AND net > 0"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
+from plantflow.functions import sql_fragments as sqlf
 from plantflow.functions.dates import dmy_or_ymd, month_start
 from plantflow.functions.keys import log_part_token
 from plantflow.functions.text import trim_text
@@ -105,3 +106,52 @@ def duplicate_injection_entries(feeds: Feeds) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min("row_no").alias("first_row_no"),
         F.array_sort(F.collect_list("row_no")).alias("row_nos"))
     return g.filter(F.col("copies") >= 2).select("first_row_no", "copies", "row_nos")
+
+
+# Reference SQL (DuckDB) of the log checks, for tests.
+_RATE = "CASE WHEN sum(logged_qty) + sum(rejects) <> 0 THEN sum(rejects) / (sum(logged_qty) + sum(rejects)) END"
+
+OPERATOR_OUTPUT_SQL = f"""WITH {sqlf.log_typed_cte()}
+SELECT {sqlf.trim('operator_id')} AS operator, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS entries,
+  sum(logged_qty) AS logged_qty, sum(rejects) AS rejects, sum(shots) AS shots, {_RATE} AS reject_rate
+FROM log_rows WHERE day IS NOT NULL AND {sqlf.trim('operator_id')} <> '' GROUP BY 1, 2"""
+
+REJECT_RATE_BY_PART_SQL = f"""WITH {sqlf.log_typed_cte()}
+SELECT replace({sqlf.trim('part_name')}, ' ', '') AS part, CAST(date_trunc('month', day) AS DATE) AS month,
+  count(*) AS entries, sum(logged_qty) AS logged_qty, sum(rejects) AS rejects, {_RATE} AS reject_rate
+FROM log_rows WHERE day IS NOT NULL GROUP BY 1, 2"""
+
+SHOTS_VS_LOGGED_SQL = f"""WITH {sqlf.log_typed_cte()}
+SELECT injection_key, count(*) AS entries, sum(shots * cavities) AS expected, sum(logged_qty) AS logged_qty,
+  sum(rejects) AS rejects, sum(shots * cavities) - sum(logged_qty) - sum(rejects) AS gap
+FROM log_rows WHERE injection_key IS NOT NULL GROUP BY 1"""
+
+SHIFT_OUTPUT_SQL = f"""WITH {sqlf.log_typed_cte()}
+SELECT machine, {sqlf.trim('shift')} AS shift, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS entries,
+  sum(logged_qty) AS logged_qty, sum(rejects) AS rejects
+FROM log_rows WHERE day IS NOT NULL GROUP BY 1, 2, 3"""
+
+INJECTION_REJECTS_SQL = f"""SELECT row_no, entered_at, day, machine, part_name FROM injection_log
+WHERE {sqlf.dmy_or_ymd('day')} IS NULL"""
+
+_UNIFIED = f"""{sqlf.enriched_cte()},
+{sqlf.injection_unified_cte()}"""
+
+INJECTION_STAGE_COUNTS_SQL = f"""WITH {_UNIFIED}
+SELECT 'grouped' AS stage, count(*) AS rows FROM log_grouped
+UNION ALL SELECT 'joined', count(*) FROM unified"""
+
+INJECTION_WITHOUT_LOT_SQL = f"""WITH {_UNIFIED},
+first_row AS (SELECT injection_key, min(row_no) AS first_row_no FROM log_keyed GROUP BY 1)
+SELECT g.injection_key, g.day, g.machine, g.logged_qty, f.first_row_no
+FROM log_grouped g JOIN first_row f ON f.injection_key = g.injection_key
+WHERE g.injection_key NOT IN (SELECT injection_key FROM enriched)"""
+
+INJECTION_LOTS_WITHOUT_LOG_SQL = f"""WITH {_UNIFIED}
+SELECT event_key, day, machine, part_code, injection_key, qty FROM enriched
+WHERE machine IN (SELECT machine FROM machine_roster WHERE kind = 'injection')
+  AND injection_key NOT IN (SELECT injection_key FROM log_grouped)"""
+
+DOUBLE_COUNTED_INJECTION_SQL = f"""WITH {_UNIFIED}
+SELECT injection_key, count(*) AS lot_rows, min(logged_qty) AS logged_qty, min(logged_qty) * count(*) AS counted_qty
+FROM unified GROUP BY 1 HAVING count(*) >= 2"""

@@ -159,3 +159,65 @@ LATE_ARRIVALS_SQL = f"""SELECT table_name, band, count(*) AS rows FROM (
 DUPLICATE_LOT_ROWS_SQL = """SELECT day, machine, part_code, qty, net_s, process_s, planned_stops, unplanned_stops,
   short_stops, setup, exported_at, count(*) AS copies
 FROM lot_log GROUP BY ALL HAVING count(*) >= 2"""
+
+DUPLICATE_STOP_ROWS_SQL = """SELECT start, machine, recipe, seconds, message, exported_at, count(*) AS copies
+FROM stop_log GROUP BY ALL HAVING count(*) >= 2"""
+
+_TEXT_COLUMNS = {
+    "lot_log": ("day", "machine", "part_code", "qty", "net_s", "process_s", "planned_stops", "unplanned_stops",
+                "short_stops", "setup"),
+    "stop_log": ("start", "machine", "recipe", "seconds", "message"),
+    "part_standards": ("machine", "part_code", "part_name", "gph", "mul", "divisor"),
+    "injection_log": ("day", "machine", "part_name", "operator_id", "rejects", "shots", "cavities", "logged_qty",
+                      "logged_qty_real", "shift", "notes"),
+    "machine_roster": ("machine", "kind", "report_sheet", "log_alias"),
+}
+_OTHER_COLUMNS = {"lot_log": ("exported_at",), "stop_log": ("exported_at",), "part_standards": ("row_no",),
+                  "injection_log": ("row_no", "entered_at"), "machine_roster": ("position",)}
+
+
+def _profile_sql(table: str, col: str, text: bool) -> str:
+    blanks = f"count(*) FILTER (WHERE {col} IS NOT NULL AND {sqlf.trim(col)} = '')" if text else "0"
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({col}) AS nulls, {blanks} AS blanks, count(DISTINCT {col}) AS distinct_values "
+            f"FROM {table}")
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL ".join(
+    [_profile_sql(t, c, True) for t, cs in _TEXT_COLUMNS.items() for c in cs]
+    + [_profile_sql(t, c, False) for t, cs in _OTHER_COLUMNS.items() for c in cs])
+
+
+def _bad_sql(table: str, col: str, ok: str) -> str:
+    t = sqlf.trim(col)
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS bad, min({t}) AS example "
+            f"FROM {table} WHERE {col} IS NOT NULL AND {t} <> '' AND NOT coalesce({ok}, false) HAVING count(*) > 0")
+
+
+def _num_ok(col: str) -> str:
+    return f"regexp_full_match({sqlf.trim(col)}, '{sqlf.DECIMAL_RE}')"
+
+
+UNPARSEABLE_CELLS_SQL = "\nUNION ALL ".join(
+    [_bad_sql("lot_log", m, _num_ok(m)) for m in sqlf.LOT_MEASURES]
+    + [_bad_sql("lot_log", "day", f"{sqlf.strict_dmy('day')} IS NOT NULL"),
+       _bad_sql("stop_log", "seconds", _num_ok("seconds")),
+       _bad_sql("stop_log", "start", f"{sqlf.stop_day('start')} IS NOT NULL")]
+    + [_bad_sql("part_standards", c, f"regexp_full_match(replace({sqlf.trim(c)}, ',', '.'), '{sqlf.DECIMAL_RE}')")
+       for c in ("gph", "mul", "divisor")]
+    + [_bad_sql("injection_log", c, _num_ok(c)) for c in ("rejects", "shots", "cavities", "logged_qty", "logged_qty_real")]
+    + [_bad_sql("injection_log", "day", f"{sqlf.dmy_or_ymd('day')} IS NOT NULL")])
+
+MACHINE_SPELLINGS_SQL = f"""WITH s AS (
+  SELECT 'lot_log' AS source, {sqlf.trim('machine')} AS spelling, count(*) AS rows FROM lot_log GROUP BY 2
+  UNION ALL SELECT 'stop_log', {sqlf.trim('machine')}, count(*) FROM stop_log GROUP BY 2
+  UNION ALL SELECT 'part_standards', {sqlf.trim('machine')}, count(*) FROM part_standards GROUP BY 2
+  UNION ALL SELECT 'injection_log', coalesce(r.machine, t.m), count(*)
+    FROM (SELECT {sqlf.trim('machine')} AS m FROM injection_log) t
+    LEFT JOIN (SELECT log_alias, min(machine) AS machine FROM machine_roster WHERE log_alias IS NOT NULL GROUP BY 1) r
+      ON r.log_alias = t.m GROUP BY 2),
+n AS (SELECT *, regexp_replace(upper(spelling), '{sqlf.WS}', '', 'g') AS normalised FROM s),
+r AS (SELECT regexp_replace(upper(machine), '{sqlf.WS}', '', 'g') AS normalised, min(machine) AS roster_machine
+      FROM machine_roster GROUP BY 1)
+SELECT n.source, n.spelling, n.rows, n.normalised, r.roster_machine, coalesce(n.spelling = r.roster_machine, false) AS exact
+FROM n LEFT JOIN r ON r.normalised = n.normalised"""

@@ -21,6 +21,7 @@ from plantflow.sources.workspace import run_dir, shared_dir
 CFG = DEFAULT_CONFIG
 # First and last production date of the plant history the calendar-fill query covers.
 DATA_SPAN = (date(2025, 3, 3), date(2026, 2, 27))
+IDLE_BUSINESS_DAYS_SQL = history.idle_business_days_sql(*DATA_SPAN)
 # Date range the backfill job recomputes.
 BACKFILL = (date(2026, 1, 5), date(2026, 1, 30))
 

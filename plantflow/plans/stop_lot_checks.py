@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
+from plantflow.functions import sql_fragments as sqlf
 from plantflow.functions.dates import month_start
 from plantflow.functions.keys import machine_key
 from plantflow.functions.text import code_key
@@ -62,3 +63,20 @@ def approx_distinct_parts(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, lg
     return (s.groupBy("machine_key", "month")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col("part")), lg_k))
                  .cast("double").alias("parts")))
+
+
+# Reference SQL (DuckDB) of mtbf_mttr and orphan_stops, for tests.
+MTBF_MTTR_SQL = f"""WITH {sqlf.lot_summary_cte()}, {sqlf.stop_kept_cte()},
+s AS (SELECT {sqlf.code_key('machine')} AS machine_key, date_trunc('month', day) AS month, count(*) AS stops,
+        sum(seconds) AS secs, avg(seconds) AS mean_s
+      FROM stop_kept WHERE day IS NOT NULL AND seconds > 0 GROUP BY 1, 2),
+n AS (SELECT replace(upper(machine), ' ', '') AS machine_key, date_trunc('month', day) AS month, sum(net_s) AS net
+      FROM lot_summary GROUP BY 1, 2)
+SELECT s.machine_key, s.month, stops, secs / 3600.0 AS stop_h, mean_s / 60.0 AS mttr_min,
+  coalesce(net, 0.0) / 3600.0 AS net_h, coalesce(net, 0.0) / 3600.0 / stops AS mtbf_h
+FROM s LEFT JOIN n ON n.machine_key = s.machine_key AND n.month = s.month"""
+
+ORPHAN_STOPS_SQL = f"""WITH {sqlf.lot_summary_cte()}, {sqlf.stop_kept_cte()},
+ss AS (SELECT {sqlf.event_key('day', 'machine', 'recipe')} AS event_key, sum(seconds) AS stop_s FROM stop_kept GROUP BY 1)
+SELECT event_key, CAST(substr(event_key, 1, 10) AS DATE) AS day, stop_s FROM ss
+WHERE NOT starts_with(event_key, 'NaT') AND event_key NOT IN (SELECT event_key FROM lot_summary)"""
