@@ -19,7 +19,7 @@ from plantflow.functions import sql_fragments as sqlf
 
 def dated_stops(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Kept stops with a readable date, with their machine key."""
-    return (stop_rows_typed(stops, cfg)
+    return (stop_rows_typed(stops, cfg, started=False)
             .filter(F.col("kept") & F.col("day").isNotNull())
             .withColumn("machine_key", machine_key("machine")))
 
@@ -62,7 +62,7 @@ def reason_monthly_trend(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) ->
 
 def reason_vocabulary(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every trimmed reason of all stop rows, with the reasons that differ only in case."""
-    g = stop_rows_typed(stops, cfg).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    g = stop_rows_typed(stops, cfg, started=False).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     g = g.withColumn("folded", F.lower("reason"))
     return g.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("folded")))
 

@@ -19,7 +19,8 @@ from plantflow.config import DEFAULT_CONFIG, PlantConfig
 from plantflow.functions.keys import injection_key, standard_key
 from plantflow.functions.numbers import to_comma_number, to_hours_2dp
 from plantflow.functions.text import no_ascii_spaces, trim_keep_null
-from plantflow.operators.lots import kept_lot_rows, lot_summary_from_kept
+from plantflow.operators.lots import kept_lot_rows, lot_summary_from_kept, present_measures
+from plantflow.sources.feeds import LOT_MEASURES
 from plantflow.operators.standards import first_standard_rows
 from plantflow.operators.stops import kept_stop_rows, stop_hours_by_key
 
@@ -37,14 +38,17 @@ def _in_days(df: DataFrame, days: Optional[Sequence]) -> DataFrame:
 
 
 def lots_enriched(lots: DataFrame, stops: DataFrame, standards: DataFrame,
-                  cfg: PlantConfig = DEFAULT_CONFIG, days: Optional[Sequence] = None) -> DataFrame:
+                  cfg: PlantConfig = DEFAULT_CONFIG, days: Optional[Sequence] = None,
+                  measures: Sequence[str] = LOT_MEASURES) -> DataFrame:
     """One row per lot group with stop hours, reason hours, standard and injection key.
 
     ``days`` restricts both feeds to those production dates before any
     aggregation; rows of a lot group and of its stops share the date, so the
     restricted table equals the full table's rows on those dates.
+    ``measures`` limits the lot measures carried (the OEE figures need only
+    quantity, net and process time).
     """
-    lot_groups = lot_summary_from_kept(_in_days(kept_lot_rows(lots, cfg), days), cfg)
+    lot_groups = lot_summary_from_kept(_in_days(kept_lot_rows(lots, cfg, measures), days), cfg)
     stop_keys = stop_hours_by_key(_in_days(kept_stop_rows(stops, cfg), days))
     return enrich_groups(lot_groups, stop_keys, standards)
 
@@ -61,8 +65,7 @@ def enrich_groups(lot_groups: DataFrame, stop_keys: DataFrame, standards: DataFr
               .join(std, "standard_key", "left"))
     name_token = F.coalesce(no_ascii_spaces(trim_keep_null("part_name")), F.lit("nan"))
     return joined.select(
-        "event_key", "day", "machine", "part_code", "qty", "net_s", "process_s",
-        "planned_stops", "unplanned_stops", "short_stops", "setup",
+        "event_key", "day", "machine", "part_code", *present_measures(lot_groups),
         to_hours_2dp(F.coalesce(F.col("stop_s"), F.lit(0.0))).alias("stop_h"),
         F.coalesce(F.col("reason_h"), F.create_map().cast("map<string,double>")).alias("reason_h"),
         "standard_key", "gph", "mul", "divisor", "part_name",

@@ -14,20 +14,35 @@ from plantflow.sources.feeds import LOT_MEASURES
 from plantflow.functions import sql_fragments as sqlf
 
 GROUP_KEYS = ("day", "machine", "part_code")
+# The measures the OEE figures use; the keep rule needs qty and net_s.
+OEE_MEASURES = ("qty", "net_s", "process_s")
+KEEP_MEASURES = ("qty", "net_s")
 
 
-def lot_rows_typed(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+def _with_keep_measures(measures) -> tuple:
+    return tuple(m for m in LOT_MEASURES if m in set(measures) | set(KEEP_MEASURES))
+
+
+def present_measures(df: DataFrame) -> list:
+    return [m for m in LOT_MEASURES if m in df.columns]
+
+
+def lot_rows_typed(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, measures=LOT_MEASURES) -> DataFrame:
     """Every lot row typed: strict d/M/yyyy day, trimmed names, numeric measures, keep flag.
 
     Cells are trimmed in a first projection and parsed in a second, so each
-    is trimmed once.
+    is trimmed once.  ``measures`` limits parsing to the measures a job
+    needs (qty and net_s are always parsed for the keep rule): the typing
+    is computed once per row behind a generator, which also means unused
+    columns are not pruned away automatically.
     """
-    text = ("day", "machine", "part_code", *LOT_MEASURES)
+    measures = _with_keep_measures(measures)
+    text = ("day", "machine", "part_code", *measures)
     trimmed = lots.select(*[trim_text(c).alias(c) for c in text], "exported_at")
     typed = trimmed.select(
         strict_dmy("day", trimmed=True).alias("day"),
         "machine", "part_code",
-        *[parse_number(F.col(m)).alias(m) for m in LOT_MEASURES],
+        *[parse_number(F.col(m)).alias(m) for m in measures],
         F.col("exported_at"),
     )
     return computed_once(typed, {
@@ -37,13 +52,13 @@ def lot_rows_typed(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFr
     })
 
 
-def kept_lot_rows(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    return lot_rows_typed(lots, cfg).filter("kept")
+def kept_lot_rows(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, measures=LOT_MEASURES) -> DataFrame:
+    return lot_rows_typed(lots, cfg, measures).filter("kept")
 
 
 def lot_group_sums(kept: DataFrame) -> DataFrame:
-    """Sum every measure per (day, machine, part_code), before the process-time cap."""
-    return kept.groupBy(*GROUP_KEYS).agg(*[F.sum(m).alias(m) for m in LOT_MEASURES])
+    """Sum every measure present per (day, machine, part_code), before the process-time cap."""
+    return kept.groupBy(*GROUP_KEYS).agg(*[F.sum(m).alias(m) for m in present_measures(kept)])
 
 
 def lot_summary_from_kept(kept: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -52,7 +67,7 @@ def lot_summary_from_kept(kept: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) ->
         event_key("day", "machine", "part_code").alias("event_key"),
         *GROUP_KEYS,
         *[F.least(F.col(m), F.lit(cfg.process_cap_s)).alias(m) if m == "process_s" else F.col(m)
-          for m in LOT_MEASURES],
+          for m in present_measures(sums)],
     )
 
 

@@ -13,19 +13,20 @@ from plantflow.functions.text import computed_once, trim_text
 from plantflow.functions import sql_fragments as sqlf
 
 
-def stop_rows_typed(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+def stop_rows_typed(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, started: bool = True) -> DataFrame:
     """Every stop row typed: day-first start, seconds, reason, event key, keep flag.
 
     Built in stages (trim, split the start into date and time parts, parse)
-    so each cell is trimmed and matched once.
+    so each cell is trimmed and matched once.  ``started=False`` skips the
+    full start timestamp, which only the typed-rows view shows.
     """
     trimmed = stops.select(*[trim_text(c).alias(c) for c in ("start", "machine", "recipe", "seconds", "message")],
                            "exported_at")
     parts = trimmed.select("*", *[v.alias(k) for k, v in stamp_part_columns("start").items()])
-    day, started = stop_start_from_parts("_date_part", "_hh", "_mm", "_ss")
+    day, started_at = stop_start_from_parts("_date_part", "_hh", "_mm", "_ss")
     typed = parts.select(
         day.alias("day"),
-        started.alias("started_at"),
+        *([started_at.alias("started_at")] if started else []),
         "machine", "recipe",
         parse_number(F.col("seconds")).alias("seconds"),
         F.col("message").alias("reason"),
@@ -39,7 +40,7 @@ def stop_rows_typed(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> Data
 
 
 def kept_stop_rows(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    return stop_rows_typed(stops, cfg).filter("kept")
+    return stop_rows_typed(stops, cfg, started=False).filter("kept")
 
 
 def stop_summary_from_kept(kept: DataFrame) -> DataFrame:

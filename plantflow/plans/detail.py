@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
 from plantflow.functions.dates import month_start
 from plantflow.operators.enrichment import lots_enriched
-from plantflow.operators.lots import lot_summary
+from plantflow.operators.lots import KEEP_MEASURES, lot_summary
 from plantflow.operators.standards import first_standard_rows, standards_first
 from plantflow.plans import rosters
 from plantflow.sources.feeds import Feeds
 from plantflow.functions import sql_fragments as sqlf
 
 
-def _enriched(feeds: Feeds, cfg: PlantConfig) -> DataFrame:
-    return lots_enriched(feeds.lots, feeds.stops, feeds.standards, cfg)
+def _enriched(feeds: Feeds, cfg: PlantConfig, measures=KEEP_MEASURES) -> DataFrame:
+    return lots_enriched(feeds.lots, feeds.stops, feeds.standards, cfg, None, measures)
 
 
 def machine_history(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -43,7 +43,7 @@ def part_runs(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
 
 
 def changeovers(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    g = _enriched(feeds, cfg).groupBy("machine", "day").agg(
+    g = _enriched(feeds, cfg, ("setup", "process_s")).groupBy("machine", "day").agg(
         F.count_distinct(F.upper("part_code")).alias("parts"),
         F.sum("setup").alias("_setup"), F.sum("process_s").alias("_proc"))
     return g.select("machine", "day", "parts", (F.col("_setup") / F.lit(3600.0)).alias("setup_h"),

@@ -45,13 +45,13 @@ def lots_enriched(spark: SparkSession, base: str) -> DataFrame:
 
 def injection_unified(spark: SparkSession, base: str) -> DataFrame:
     f = load_feeds(spark, base)
-    enriched = enrichment.lots_enriched(f.lots, f.stops, f.standards, CFG)
+    enriched = enrichment.lots_enriched(f.lots, f.stops, f.standards, CFG, None, lot_ops.OEE_MEASURES)
     return injection.injection_unified(f.injection, f.roster, enriched)
 
 
 def injection_unified_as_written(spark: SparkSession, base: str) -> DataFrame:
     f = load_feeds(spark, base)
-    enriched = enrichment.lots_enriched(f.lots, f.stops, f.standards, CFG)
+    enriched = enrichment.lots_enriched(f.lots, f.stops, f.standards, CFG, None, lot_ops.OEE_MEASURES)
     return injection.injection_unified_as_written(f.injection, f.roster, enriched).select(
         *injection.AS_WRITTEN_COLUMNS)
 
