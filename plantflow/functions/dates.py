@@ -78,6 +78,22 @@ def stop_start_from_parts(date_part, hh, mm, ss):
     return _start_from(col_of(date_part), col_of(hh) != F.lit(""), col_of(hh), col_of(mm), col_of(ss))
 
 
+def started_from_day(day, hh, mm, ss) -> Column:
+    """The start timestamp from an already validated ``day`` column and its time texts.
+
+    Built from the date column rather than the date expression, so the date
+    is parsed once and only read here.
+    """
+    d = col_of(day)
+    has_time = col_of(hh) != F.lit("")
+
+    def part(c):
+        return F.when(has_time & (col_of(c) != F.lit("")), col_of(c).try_cast("int")).otherwise(F.lit(0))
+
+    return F.when(d.isNotNull(), F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d), part(hh), part(mm), part(ss).cast("decimal(16,6)")))
+
+
 def stop_start(c):
     """(day, started_at) of a stop start: day-first date with an optional time.
 

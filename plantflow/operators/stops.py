@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
-from plantflow.functions.dates import stamp_part_columns, stop_start, stop_start_from_parts
+from plantflow.functions.dates import stamp_part_columns, started_from_day, stop_start, stop_start_from_parts
 from plantflow.functions.keys import trimmed_event_key
 from plantflow.functions.numbers import parse_number, to_hours_2dp, to_number
 from plantflow.functions.text import computed_once, trim_text
@@ -23,10 +23,12 @@ def stop_rows_typed(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, started
     trimmed = stops.select(*[trim_text(c).alias(c) for c in ("start", "machine", "recipe", "seconds", "message")],
                            "exported_at")
     parts = trimmed.select("*", *[v.alias(k) for k, v in stamp_part_columns("start").items()])
-    day, started_at = stop_start_from_parts("_date_part", "_hh", "_mm", "_ss")
-    typed = parts.select(
-        day.alias("day"),
-        *([started_at.alias("started_at")] if started else []),
+    day, _ = stop_start_from_parts("_date_part", "_hh", "_mm", "_ss")
+    dated = parts.select(day.alias("day"), "_hh", "_mm", "_ss", "machine", "recipe", "seconds", "message",
+                         "exported_at")
+    typed = dated.select(
+        "day",
+        *([started_from_day("day", "_hh", "_mm", "_ss").alias("started_at")] if started else []),
         "machine", "recipe",
         parse_number(F.col("seconds")).alias("seconds"),
         F.col("message").alias("reason"),
