@@ -44,11 +44,6 @@ def trim_keep_null(c) -> Column:
     return F.regexp_replace(col_of(c), _EDGE_WS, "")
 
 
-def is_blank(c) -> Column:
-    """True for a null cell or one that is empty after trimming."""
-    return trim_text(c) == F.lit("")
-
-
 def no_ascii_spaces(c) -> Column:
     return F.replace(col_of(c), F.lit(" "), F.lit(""))
 

@@ -2,11 +2,12 @@
 
 Lot and stop exports arrive as files in export-date order.  Each
 micro-batch adds its rows to two additive partial logs (lot group sums,
-stop seconds per event key and reason), then recomputes the detail rows of
-every event key the batch touched from the folded partials and appends
-them, tagged with the batch, to the detail change log.  The current detail
-table holds, per event key, the rows of the newest batch that touched it;
-untouched keys keep their rows.  A micro-batch may carry several export
+stop seconds per event key and reason), both stored by production day.
+It then recomputes the detail rows of the production days it touched
+(which covers every event key it touched, the key carrying the day) from
+those days' folded partials and appends them, tagged with the batch, to
+the detail change log.  The current detail table holds, per event key, the
+rows of the newest batch that wrote it; keys of untouched days keep theirs.  A micro-batch may carry several export
 dates; applying them together equals applying them one after another,
 because a later batch replaces a key's rows with ones computed from all
 rows so far.  The streaming checkpoint records the applied files, and the
@@ -26,7 +27,9 @@ from plantflow.operators.enrichment import enrich_groups
 from plantflow.operators.lots import GROUP_KEYS, kept_lot_rows, lot_summary_from_kept
 from plantflow.operators.stops import kept_stop_rows
 from plantflow.sources.feeds import LOT_MEASURES
-from plantflow.streaming.live import _start, _write_batch, with_batch
+from plantflow.streaming.live import (
+    read_day_partials, start_until_drained, touched_days, with_batch, write_batch_partition, write_day_partials,
+)
 from plantflow.streaming.summaries import read_export_stream
 
 DETAIL_UPSERT_COLUMNS = ("event_key", "day", "machine", "part_code", "qty", "net_s", "process_s", "stop_h",
@@ -51,31 +54,26 @@ def run_detail_upsert(spark: SparkSession, lot_dir: str, stop_dir: str, standard
         b = batch.persist()
         lot_part = (b.filter(F.col("kind") == "lot").groupBy(*GROUP_KEYS)
                     .agg(*[F.sum(m).alias(m) for m in LOT_MEASURES]))
-        stop_part = (b.filter(F.col("kind") == "stop").groupBy("event_key", "reason")
-                     .agg(F.sum("seconds").alias("stop_s")))
+        stop_part = (b.filter((F.col("kind") == "stop") & F.col("day").isNotNull())
+                     .groupBy("day", "event_key", "reason").agg(F.sum("seconds").alias("stop_s")))
         last_export = b.agg(F.max("export_day")).first()[0]
-        _write_batch(lot_part, lot_log, batch_id)
-        _write_batch(stop_part, stop_log, batch_id)
+        write_day_partials(lot_part, lot_log, batch_id)
+        write_day_partials(stop_part, stop_log, batch_id)
+        days = touched_days(lot_part, stop_part)
         b.unpersist()
-        lot_all = spark.read.schema(with_batch(lot_part)).parquet(lot_log)
-        stop_all = spark.read.schema(with_batch(stop_part)).parquet(stop_log)
-        groups_all = lot_summary_from_kept(lot_all.drop("batch_id"), cfg)
-        touched = (groups_all.join(lot_all.filter(F.col("batch_id") == batch_id)
-                                   .select(*GROUP_KEYS).distinct(), list(GROUP_KEYS), "left_semi")
-                   .select("event_key")
-                   .unionByName(stop_all.filter(F.col("batch_id") == batch_id).select("event_key"))
-                   .distinct())
-        groups = groups_all.join(touched, "event_key", "left_semi")
-        by_reason = (stop_all.join(touched, "event_key", "left_semi")
+        if not days:
+            return
+        groups = lot_summary_from_kept(read_day_partials(spark, lot_log, with_batch(lot_part), days), cfg)
+        by_reason = (read_day_partials(spark, stop_log, with_batch(stop_part), days)
                      .groupBy("event_key", "reason").agg(F.sum("stop_s").alias("stop_s")))
         stop_keys = by_reason.groupBy("event_key").agg(
             F.sum("stop_s").alias("stop_s"),
             F.map_from_entries(F.collect_list(F.struct("reason", to_hours_2dp("stop_s")))).alias("reason_h"))
         rows = enrich_groups(groups, stop_keys, standards).withColumn(
             "applied_through", F.lit(last_export).cast("date"))
-        _write_batch(rows, detail_log, batch_id)
+        write_batch_partition(rows, detail_log, batch_id)
 
-    _start(lots.unionByName(stops), handle, checkpoint_dir, "detail_upsert")
+    start_until_drained(lots.unionByName(stops), handle, checkpoint_dir, "detail_upsert")
 
 
 def current_detail(spark: SparkSession, table_dir: str) -> DataFrame:
