@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +27,20 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def _local(path: str) -> str | None:
+    """The local path of a ``file:`` URI or a plain path; None for remote file systems."""
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return parsed.path
+    return None
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the shared folder."""
     base = shared_dir(spark)
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    local = _local(base)
+    if local is None:
+        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = os.path.join(local, f"{name}-{uuid.uuid4().hex[:12]}")
+    os.makedirs(path, exist_ok=True)
     return path
