@@ -57,14 +57,16 @@ def feed_path(base: str, name: str, fmt: str = "parquet") -> str:
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan over the cluster when its files give fewer splits than cores.
 
-    A Parquet row group is the smallest scan split, so an export written as
-    one file of one row group is parsed by a single task.  Parsing text
-    cells is the costly part of every job, so a feed stored in fewer files
-    than there are cores is spread before parsing; a feed stored as many
-    files already has enough splits and is left alone.
+    A Parquet row group is the smallest unit a scan task can read, so an
+    export written as one row group is parsed by a single task.  Parsing
+    text cells is the costly part of every job, so a feed whose scan has
+    fewer splits than there are cores is spread before parsing; a feed
+    stored as many files or row groups already has enough splits and is
+    left alone.  The split count is computed JVM-side; no file list comes
+    back to Python.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
