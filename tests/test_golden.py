@@ -189,3 +189,14 @@ def test_backfill_overwrites_only_its_days(spark, feeds, tmp_path):
     b = sorted(map(tuple, publish.daily_oee_backfill(spark, feeds, path, date(2024, 1, 15), date(2024, 1, 16), CFG).collect()))
     assert a == b and len(a) == 6 * 2
     assert sorted(map(tuple, spark.read.parquet(path).filter("day < '2024-01-15'").collect())) == old
+
+
+def test_wide_detail_table(feeds):
+    wide = publish.detail_table_wide(feeds, CFG)
+    reasons = [c for c in wide.columns if c.startswith("parada_")]
+    assert reasons == ["parada_Atasco", "parada_Falta material", "parada_Limpieza"]
+    rows = by_key(wide.collect(), "machine", "part_code")
+    b1 = rows[("B 1", "P10")]
+    assert (b1["parada_Atasco"], b1["parada_Falta material"], b1["parada_Limpieza"]) == (0.5, 0.25, 0.0)
+    assert rows[("INY 2", "T5")]["parada_Atasco"] == 0.12
+    assert wide.columns.index("stop_h") + 1 == wide.columns.index("parada_Atasco")
