@@ -200,3 +200,14 @@ def test_wide_detail_table(feeds):
     assert (b1["parada_Atasco"], b1["parada_Falta material"], b1["parada_Limpieza"]) == (0.5, 0.25, 0.0)
     assert rows[("INY 2", "T5")]["parada_Atasco"] == 0.12
     assert wide.columns.index("stop_h") + 1 == wide.columns.index("parada_Atasco")
+
+
+def test_wide_table_keeps_case_variants_apart(spark, feeds):
+    # A made-up extra stop whose reason differs from an existing one only in case.
+    extra = spark.createDataFrame([("15/01/2024 11:00:00", "B 1", "P 10", "360", "atasco", TS)], FEED_SCHEMAS["stop_log"])
+    f = Feeds(feeds.lots, feeds.stops.unionByName(extra), feeds.standards, feeds.injection, feeds.roster)
+    wide = publish.detail_table_wide(f, CFG)
+    cols = [c for c in wide.columns if c.startswith("parada_")]
+    assert cols == ["parada_Atasco", "parada_Falta material", "parada_Limpieza", "parada_atasco (2)"]
+    b1 = by_key(wide.collect(), "machine", "part_code")[("B 1", "P10")]
+    assert (b1["parada_Atasco"], b1["parada_atasco (2)"]) == (0.5, 0.1)
