@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,3 +44,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     path = os.path.join(local, f"{name}-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=True)
     return path
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared folder and read back.
+
+    Cuts lineage, and later joins plan by the table's measured size.
+    """
+    path = f"{run_dir(frame.sparkSession, name)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
