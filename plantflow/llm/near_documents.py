@@ -164,8 +164,8 @@ def near_documents(documents: DataFrame, percent: int = 85) -> DataFrame:
                       .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
     keyed = classes.filter("id is not null").select("id", "signature").mapInArrow(_keyed, "key long, id long, payload binary")
     families = written(connected_components(linked(keyed, _likely)), "families")
-    texts = (documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-             .join(families.select(F.col("node").alias("id"), F.col("component").alias("key")), "id"))
+    members = families.select(F.col("node").alias("id"), F.col("component").alias("key")).hint("merge")  # they grow with the documents
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(members, "id")
     links = linked(texts.mapInArrow(_sets, "key long, id long, payload binary"), _similar(percent))
     groups = connected_components(links).select(F.col("node").alias("id"), "component")
     named = (classes.select("n_shingles", "digest", "id").join(groups, "id", "left")
