@@ -106,7 +106,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("needed")).filter("n >= needed"))
     likely = written(starts.join(items, "item").groupBy("doc_id")
                      .agg(F.collect_list(F.struct("start", "item_words", "item_ids")).alias("likely")), "likely")
-    joined = documents.select("doc_id", "text").join(likely, "doc_id", "left").select("doc_id", words("text").alias("words"), "likely")
+    # The likely places grow with the documents, so they are never broadcast.
+    joined = documents.select("doc_id", "text").join(likely.hint("merge"), "doc_id", "left").select("doc_id", words("text").alias("words"), "likely")
     windows = F.when(F.col("likely").isNotNull(), F.flatten(F.transform("likely", lambda x: _found(x, F.col("words")))))
     found = joined.select("doc_id", F.size("words").cast("long").alias("n_words"), windows.alias("found"))
     hit = F.array_distinct(F.flatten(F.transform("found", lambda x: F.sequence(x["first"], x["last"]))))
