@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm import contamination, language
+from plantflow.llm import contamination, language, licenses, warc
 from plantflow.llm import near_documents as near
 
 
@@ -29,3 +29,15 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document; the found items as a digest."""
     found = contamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = licenses.license_scan(_table(spark, folder, "documents"))
+    joined = {c: F.array_join(c, ",") for c in ("base_labels", "labels")}
+    return found.withColumns(joined).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back from them."""
+    return warc.read_records(warc.write_archives(_table(spark, folder, "pages"))).drop("payload", "url")
