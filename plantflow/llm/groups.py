@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plantflow.sources.workspace import written
 
-#: Groups of up to this many rows report all their links, larger ones a spanning forest.
+#: By default, groups of up to this many rows report all their links, larger ones a spanning forest.
 FEW = 16
 
 #: work(starts, ids, payloads): links within groups, whose first rows `starts` tells (and the end).
@@ -32,19 +32,22 @@ def fixed_width(payloads: pa.Array, width: int) -> np.ndarray:
     return flat[start : start + width * len(payloads)].reshape(-1, width)
 
 
-def spanning_links(starts: np.ndarray, match: Match) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of one group that `match`, enough of them to connect all that do."""
+def spanning_links(starts: np.ndarray, match: Match, few: int = FEW) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one group that `match`, enough of them to connect all that do.
+
+    Groups of up to `few` rows are compared together and report all pairs that match.
+    """
     sizes = np.diff(starts)
     found = [(np.zeros(0, dtype=np.int64),) * 2]
-    end = np.repeat(np.where(sizes <= FEW, starts[1:], 0), sizes)
+    end = np.repeat(np.where(sizes <= few, starts[1:], 0), sizes)
     row = np.arange(len(end))
-    for apart in range(1, FEW):
+    for apart in range(1, few):
         row = row[row + apart < end[row]]
         if not len(row):
             break
         near = row[match(row, row + apart)]
         found.append((near, near + apart))
-    for g in np.flatnonzero(sizes > FEW):
+    for g in np.flatnonzero(sizes > few):
         first, last = starts[g], starts[g + 1]
         part = np.arange(first, last)  # of each row, the smallest row that it is connected with so far
         for i in range(first, last - 1):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.llm.groups import fixed_width, linked, packed, spanning_links
-from plantflow.llm.words import mixed, shingle_hashes, slices, word_hashes
+from plantflow.llm.words import distinct, mixed, shingle_hashes, slices, word_hashes
 from plantflow.operators.components import connected_components
 from plantflow.sources.workspace import written
 
@@ -41,11 +41,6 @@ SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest
                     ("signature", pa.binary())])
 
 
-def distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
-
-
 def _signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """24 symbols of 16 bits, then 64 of 4 bits, as 80 bytes for each text; zeros for a text without shingles."""
     out = np.zeros((len(first) - 1, 80), dtype=np.uint8)

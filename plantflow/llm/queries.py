@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm import contamination, language, licenses, warc
+from plantflow.llm import contamination, language, licenses, lines, warc
 from plantflow.llm import near_documents as near
 
 
@@ -41,3 +41,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back from them."""
     return warc.read_records(warc.write_archives(_table(spark, folder, "pages"))).drop("payload", "url")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines to remove from every document, as they repeat earlier ones exactly or nearly."""
+    return lines.repeated_lines(_table(spark, folder, "documents")).withColumn("n_removed", F.size("removed").cast("long"))

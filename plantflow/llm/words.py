@@ -48,6 +48,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, bits: int) -> np.ndarray:
     powers = np.full(1 << bits, base, dtype=np.uint64)
