@@ -147,3 +147,22 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     data = np.ascontiguousarray(values)
     offsets = (np.asarray(bounds) * data.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+class Shared:
+    """How many values each of several sets (arrays of distinct values) shares with all of them."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes = np.array([len(x) for x in sets])
+        _, self._token = np.unique(np.concatenate(sets), return_inverse=True)
+        self._holders = np.repeat(np.arange(len(sets)), self.sizes)[np.argsort(self._token, kind="stable")]
+        self._at = np.concatenate([[0], np.cumsum(np.bincount(self._token))])
+        self._own = np.concatenate([[0], np.cumsum(self.sizes)])
+
+    def similar(self, i: int, percent: int) -> np.ndarray:
+        """Whether the common part of set i and each set holds at least `percent` of their union."""
+        own = self._token[self._own[i] : self._own[i + 1]]
+        many = self._at[own + 1] - self._at[own]
+        where = np.repeat(self._at[own] - (np.cumsum(many) - many), many) + np.arange(many.sum())
+        common = np.bincount(self._holders[where], minlength=len(self.sizes))
+        return 100 * common >= percent * (self.sizes[i] + self.sizes - common)

@@ -2,7 +2,7 @@
 
 A line's set holds its distinct words.  Words are ordered by rarity over the whole corpus,
 counted in a table of fixed size.  Two sets that share at least 80 % of their union share a word among the rarest fifth
-of each (the prefix), so lines meet by prefix words only.  Length, position and a 64-bit
+of each (the prefix), so lines meet by prefix words only.  Length, position and a 128-bit
 summary of the set rule out most others there.  The rest forms families, within which the full sets are
 compared.  Words count as equal if their 32-bit hashes are.
 """
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantflow.llm.groups import fixed_width, linked, packed, spanning_links
+from plantflow.llm.groups import Shared, fixed_width, linked, packed, spanning_links
 from plantflow.llm.words import distinct, mixed, slices, word_hashes
 from plantflow.operators.components import connected_components
 from plantflow.sources.workspace import written
@@ -95,25 +95,28 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.frombuffer(batch["tokens"].buffers()[2], dtype=np.uint32)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
         sizes = np.diff(offsets)
-        bits = np.bitwise_xor.reduceat(np.uint64(1) << (tokens * np.uint32(0x9E3779B1) >> np.uint32(26)).astype(np.uint64), offsets[:-1])
+        bit = (tokens * np.uint32(0x9E3779B1) >> np.uint32(25)).astype(np.uint64)
+        flag = np.uint64(1) << (bit & np.uint64(63))
+        low, high = (np.bitwise_xor.reduceat(np.where(bit >> np.uint64(6) == half, flag, np.uint64(0)), offsets[:-1]) for half in (0, 1))
         prefix = sizes - -(-sizes * PERCENT // 100) + 1
         line = np.repeat(np.arange(len(batch)), prefix)
         place = np.arange(len(line)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
-        facts = np.stack([sizes[line].astype(np.uint64) | place.astype(np.uint64) << np.uint64(32), bits[line]], axis=1)
+        facts = np.stack([sizes[line].astype(np.uint64) | place.astype(np.uint64) << np.uint64(32), low[line], high[line]], axis=1)
         for start in range(0, len(line), 100_000):
             end = min(start + 100_000, len(line))
             yield pa.record_batch([pa.array(tokens[offsets[line[start:end]] + place[start:end]].astype(np.int64)), batch["digest"].take(pa.array(line[start:end])),
-                                   packed(facts[start:end].ravel(), np.arange(end - start + 1) * 2)], names=["key", "id", "payload"])
+                                   packed(facts[start:end].ravel(), np.arange(end - start + 1) * 3)], names=["key", "id", "payload"])
 
 
 def _likely(starts: np.ndarray, ids: np.ndarray, payloads: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    facts = np.ascontiguousarray(fixed_width(payloads, 16)).view(np.uint64)
-    size, place, bits = (facts[:, 0] & np.uint64(0xFFFFFFFF)).astype(np.int64), (facts[:, 0] >> np.uint64(32)).astype(np.int64), facts[:, 1]
+    facts = np.ascontiguousarray(fixed_width(payloads, 24)).view(np.uint64)
+    size, place = (facts[:, 0] & np.uint64(0xFFFFFFFF)).astype(np.int64), (facts[:, 0] >> np.uint64(32)).astype(np.int64)
 
     def match(i: np.ndarray, j: np.ndarray) -> np.ndarray:
         both = size[i] + size[j]
         most = np.minimum(place[i], place[j]) + 1 + np.minimum(size[i] - place[i], size[j] - place[j]) - 1
-        return ((100 + PERCENT) * most >= PERCENT * both) & ((100 + PERCENT) * np.bitwise_count(bits[i] ^ bits[j]) <= (100 - PERCENT) * both)
+        apart = np.bitwise_count(facts[i, 1:] ^ facts[j, 1:]).sum(1, dtype=np.int64)  # at most the words that only one of them has
+        return ((100 + PERCENT) * most >= PERCENT * both) & ((100 + PERCENT) * apart <= (100 - PERCENT) * both)
 
     a, b = spanning_links(starts, match, few=64)
     return ids[a], ids[b]
@@ -125,19 +128,11 @@ def _repeats(starts: np.ndarray, ids: np.ndarray, payloads: pa.Array) -> tuple[n
     for first, last in zip(starts[:-1], starts[1:], strict=True):
         rows = [x.as_buffer() for x in payloads[first:last]]
         order = sorted(range(last - first), key=lambda i: tuple(np.frombuffer(rows[i], dtype=np.int64, count=3)))
-        sets = [np.frombuffer(rows[i], dtype=np.uint32, offset=24) for i in order]
-        sizes = np.array([len(x) for x in sets])
-        holders: dict[int, list[int]] = {}
-        for i, tokens in enumerate(sets):
-            own = tokens.tolist()
-            seen = [holders[t] for t in own if t in holders]
-            if seen:
-                common = np.bincount(np.concatenate(seen), minlength=i)
-                near = np.flatnonzero(100 * common >= PERCENT * (sizes[i] + sizes[:i] - common))
-                if len(near):
-                    found.append((first + order[i], first + order[near[0]]))
-            for t in own:
-                holders.setdefault(t, []).append(i)
+        shared = Shared([np.frombuffer(rows[i], dtype=np.uint32, offset=24) for i in order])
+        for i in range(1, len(order)):
+            near = np.flatnonzero(shared.similar(i, PERCENT)[:i])
+            if len(near):
+                found.append((first + order[i], first + order[near[0]]))
     a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
     return ids[a], ids[b]
 

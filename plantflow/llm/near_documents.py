@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantflow.llm.groups import fixed_width, linked, packed, spanning_links
+from plantflow.llm.groups import Shared, fixed_width, linked, packed, spanning_links
 from plantflow.llm.words import distinct, mixed, shingle_hashes, slices, word_hashes
 from plantflow.operators.components import connected_components
 from plantflow.sources.workspace import written
@@ -118,21 +118,12 @@ def _similar(percent: int):
             n = last - first
             if n < 2:
                 continue
-            sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in payloads[first:last]]
-            sizes = np.array([len(x) for x in sets])
-            _, token = np.unique(np.concatenate(sets), return_inverse=True)
-            owner = np.repeat(np.arange(n), sizes)
-            order = np.argsort(token, kind="stable")
-            holders, at = owner[order], np.concatenate([[0], np.cumsum(np.bincount(token))])
-            part, offset = np.arange(n), np.concatenate([[0], np.cumsum(sizes)])
+            shared = Shared([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in payloads[first:last]])
+            part = np.arange(n)
             for i in range(n - 1):
                 if (part == part[i]).all():
                     break
-                own = token[offset[i] : offset[i + 1]]
-                many = at[own + 1] - at[own]
-                where = np.repeat(at[own] - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
-                common = np.bincount(holders[where], minlength=n)
-                others = np.flatnonzero((100 * common >= percent * (sizes[i] + sizes - common)) & (part != part[i]))
+                others = np.flatnonzero(shared.similar(i, percent) & (part != part[i]))
                 joined, which = np.unique(part[others], return_index=True)
                 if len(joined):
                     found.append((np.full(len(joined), i) + first, others[which] + first))
