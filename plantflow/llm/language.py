@@ -97,6 +97,7 @@ def learn_languages(texts: DataFrame, most: int = 8_000) -> LanguageModel:
     texts = texts.select(F.col("text").cast("string"), F.col("lang").cast("string")).filter("text is not null and lang is not null")
     idf = inverse_document_frequencies(texts)
     sample, labels = sampled(texts, "lang", most)
+    labels = list(labels)
     place = {x: i for i, x in enumerate(labels)}
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm import contamination, language, licenses, lines, warc
+from plantflow.llm import contamination, language, licenses, lines, mixing, warc
 from plantflow.llm import near_documents as near
 
 
@@ -46,3 +46,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines to remove from every document, as they repeat earlier ones exactly or nearly."""
     return lines.repeated_lines(_table(spark, folder, "documents")).withColumn("n_removed", F.size("removed").cast("long"))
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate at which to take every document for the target shares of good, poor and toxic text."""
+    domains = mixing.labelled_domains(_table(spark, folder, "labels"))
+    return mixing.mixing_rates(_table(spark, folder, "documents"), domains, mixing.TARGETS).drop("row")
