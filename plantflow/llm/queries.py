@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm import contamination, language, licenses, lines, mixing, warc
+from plantflow.llm import contamination, language, licenses, lines, mixing, personal, warc
 from plantflow.llm import near_documents as near
 
 
@@ -52,3 +52,13 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The rate at which to take every document for the target shares of good, poor and toxic text."""
     domains = mixing.labelled_domains(_table(spark, folder, "labels"))
     return mixing.mixing_rates(_table(spark, folder, "documents"), domains, mixing.TARGETS).drop("row")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and secrets in every document, as kind:start:end."""
+    documents = _table(spark, folder, "documents")
+    found = personal.personal_data(documents, personal.learn_field(documents))
+    joined = {c: F.array_join(F.transform(c, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",") for c in ("base", "spans")}
+    kinds = F.transform("base", lambda x: x["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal.KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(joined["base"], 256).alias("base_sha256"), joined["spans"].alias("spans"))
