@@ -31,7 +31,7 @@ class Model:
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(-1, keepdims=True))
+    odds = np.exp(logits - logits.max(-1, keepdims=True, initial=-np.inf))
     return odds / odds.sum(-1, keepdims=True)
 
 
