@@ -125,7 +125,7 @@ enriched AS (
     {squeeze('l.machine')} || {squeeze("replace(l.part_code, ' ', '')")} AS standard_key,
     t.gph, t.mul, t.divisor, t.part_name,
     strftime(l.day, '%Y-%m-%d') || '_' || replace(l.machine, ' ', '') || '_' ||
-      coalesce(replace(regexp_replace(t.part_name, '^{WS}+|{WS}+$', '', 'g'), ' ', ''), 'nan') AS injection_key
+      coalesce(replace(regexp_replace(t.part_name, '^{WS}+|{WS}+$', '', 'g'), ' ', ''), CASE WHEN t.standard_key IS NULL THEN 'nan' ELSE '' END) AS injection_key
   FROM lot_summary l
   LEFT JOIN stop_sum s ON s.event_key = l.event_key
   LEFT JOIN std_first t ON t.standard_key = {squeeze('l.machine')} || {squeeze("replace(l.part_code, ' ', '')")}

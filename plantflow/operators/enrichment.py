@@ -57,13 +57,14 @@ def enrich_groups(lot_groups: DataFrame, stop_keys: DataFrame, standards: DataFr
     """Join lot summary rows to per-key stop totals (event_key, stop_s[, reason_h]) and standards."""
     if "reason_h" not in stop_keys.columns:
         stop_keys = stop_keys.withColumn("reason_h", F.lit(None).cast("map<string,double>"))
-    std = first_standard_rows(standards).drop("row_no", "rows")
+    std = first_standard_rows(standards).drop("row_no")
     joined = (lot_groups
               .join(stop_keys, "event_key", "left")
               .withColumn("part_code", no_ascii_spaces(F.col("part_code")))
               .withColumn("standard_key", standard_key("machine", "part_code"))
               .join(std, "standard_key", "left"))
-    name_token = F.coalesce(no_ascii_spaces(trim_keep_null("part_name")), F.lit("nan"))
+    unnamed = F.when(F.col("rows").isNull(), "nan").otherwise("")  # no standard at all, or one without a name
+    name_token = F.coalesce(no_ascii_spaces(trim_keep_null("part_name")), unnamed)
     return joined.select(
         "event_key", "day", "machine", "part_code", *present_measures(lot_groups),
         to_hours_2dp(F.coalesce(F.col("stop_s"), F.lit(0.0))).alias("stop_h"),

@@ -1,11 +1,7 @@
 """Connected components of the part-code / part-name graph of the standards sheet.
 
 Codes and names are the two node kinds; every sheet row links its code to
-its name.  Components are labelled by their smallest code with iterative
-min-label propagation over the edge list: each round is two joins and two
-grouped minimums, run until no label changes.  Each round's labels are
-checkpointed to the shared checkpoint folder, so the plan never grows with
-the number of rounds and a lost executor only recomputes one round.
+its name.  Components are labelled by their smallest code.
 """
 
 from __future__ import annotations
@@ -14,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.functions.text import no_ascii_spaces, squeeze_key, trim_text
+from plantflow.operators.components import connected_components
 
 
 def part_nodes_and_edges(standards: DataFrame):
@@ -27,33 +24,17 @@ def part_nodes_and_edges(standards: DataFrame):
     return codes, names, edges
 
 
-def _name_labels(code_labels: DataFrame, edges: DataFrame) -> DataFrame:
-    return (edges.join(code_labels, "code")
-            .groupBy("name").agg(F.min("label").alias("label")))
-
-
-def part_identity_components(standards: DataFrame, max_rounds: int = 100) -> DataFrame:
+def part_identity_components(standards: DataFrame) -> DataFrame:
     codes, names, edges = part_nodes_and_edges(standards)
-    edges = edges.checkpoint()
-    labels = codes.select("code", F.col("code").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        name_l = _name_labels(labels, edges)
-        via_names = (edges.join(name_l, "name")
-                     .groupBy("code").agg(F.min("label").alias("cand")))
-        new = (labels.join(via_names, "code", "left")
-               .select("code", F.least("label", F.coalesce("cand", "label")).alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "code")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    name_l = _name_labels(labels, edges)
-    nodes = (labels.select(F.lit("code").alias("node_type"), F.col("code").alias("node"),
-                           F.col("label").alias("component"))
-             .unionByName(names.join(name_l, "name", "left")
-                          .select(F.lit("name").alias("node_type"), F.col("name").alias("node"),
-                                  F.col("label").alias("component"))))
+    # The prefixes keep a code apart from an equal name, and put codes first.
+    links = edges.select(F.concat(F.lit("code "), "code").alias("a"), F.concat(F.lit("name "), "name").alias("b"))
+    kind, node = F.substring_index("tagged", " ", 1), F.substring("tagged", 6, 1 << 30)
+    tagged = (codes.select(F.concat(F.lit("code "), "code").alias("tagged"))
+              .unionByName(names.select(F.concat(F.lit("name "), "name").alias("tagged"))))
+    found = connected_components(links).withColumnRenamed("node", "tagged")
+    component = F.coalesce(F.substring("component", 6, 1 << 30), F.when(kind == "code", node))
+    nodes = (tagged.join(found, "tagged", "left")
+             .select(kind.alias("node_type"), node.alias("node"), component.alias("component")))
     sizes = (nodes.filter(F.col("component").isNotNull())
              .groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return (nodes.join(sizes, "component", "left")

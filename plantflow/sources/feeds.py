@@ -54,25 +54,13 @@ def feed_path(base: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base, f"{name}.{fmt}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster when its files give fewer splits than cores.
-
-    A Parquet row group is the smallest unit a scan task can read, so an
-    export written as one row group is parsed by a single task.  Parsing
-    text cells is the costly part of every job, so a feed whose scan has
-    fewer splits than there are cores is spread before parsing; a feed
-    stored as many files or row groups already has enough splits and is
-    left alone.  The split count is computed JVM-side; no file list comes
-    back to Python.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
+def read_feed(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
+              partitions: int | None = None) -> DataFrame:
+    """Read one feed from ``base`` with its fixed schema (no inference).
 
-def read_feed(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one feed from ``base`` with its fixed schema (no inference)."""
+    ``partitions`` deals the rows out evenly before they are parsed, which
+    helps with a feed stored as one large row group.
+    """
     schema = FEED_SCHEMAS[name]
     path = feed_path(base, name, fmt)
     if fmt == "parquet":
@@ -81,7 +69,7 @@ def read_feed(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -
         df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unsupported feed format: {fmt}")
-    return df if name == "machine_roster" else spread(df)
+    return df.repartition(partitions) if partitions else df
 
 
 @dataclass(frozen=True)
@@ -95,11 +83,12 @@ class Feeds:
     roster: DataFrame
 
 
-def load_feeds(spark: SparkSession, base: str, fmt: str = "parquet") -> Feeds:
+def load_feeds(spark: SparkSession, base: str, fmt: str = "parquet", partitions: int | None = None) -> Feeds:
+    """The feeds of one folder; ``partitions`` deals out the three logs, see `read_feed`."""
     return Feeds(
-        lots=read_feed(spark, base, "lot_log", fmt),
-        stops=read_feed(spark, base, "stop_log", fmt),
+        lots=read_feed(spark, base, "lot_log", fmt, partitions),
+        stops=read_feed(spark, base, "stop_log", fmt, partitions),
         standards=read_feed(spark, base, "part_standards", fmt),
-        injection=read_feed(spark, base, "injection_log", fmt),
+        injection=read_feed(spark, base, "injection_log", fmt, partitions),
         roster=read_feed(spark, base, "machine_roster", fmt),
     )
