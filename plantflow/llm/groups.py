@@ -64,6 +64,20 @@ def spanning_links(starts: np.ndarray, match: Match, few: int = FEW) -> tuple[np
     return a, b
 
 
+def lowest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Of each of `n` rows, the smallest row that it can reach over the links between `a` and `b`."""
+    lowest = np.arange(n)
+    while True:
+        one, other = lowest[a], lowest[b]
+        apart = one != other
+        if not apart.any():
+            return lowest
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+
+
 def _runs(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 

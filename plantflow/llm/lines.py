@@ -18,13 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantflow.llm.groups import Shared, fixed_width, linked, packed, spanning_links
+from plantflow.llm.groups import Shared, fixed_width, linked, lowest_linked, packed, spanning_links
 from plantflow.llm.words import distinct, mixed, slices, word_hashes
 from plantflow.operators.components import connected_components
 from plantflow.sources.workspace import written
 
 COUNTERS, BLOCK = 1 << 20, 1 << 14
 PERCENT = 80
+#: Lines of a group that are compared all at once, and pairs compared in one step.
+MANY, PAIRS = 4096, 1 << 18
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,17 +111,42 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _likely(starts: np.ndarray, ids: np.ndarray, payloads: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the lines of each group that pass the length, position and summary filters.
+
+    Sorted by length, a line meets only the lines up to a quarter longer.  Groups of over `MANY` lines are compared
+    line by line, which skips those already connected.
+    """
     facts = np.ascontiguousarray(fixed_width(payloads, 24)).view(np.uint64)
-    size, place = (facts[:, 0] & np.uint64(0xFFFFFFFF)).astype(np.int64), (facts[:, 0] >> np.uint64(32)).astype(np.int64)
+    group = np.repeat(np.arange(len(starts) - 1), np.diff(starts)) << 32
+    length = (facts[:, 0] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    order = np.argsort(group + length, kind="stable")
+    facts, ids, size = facts[order], ids[order], length[order]
+    place, low, high = (facts[:, 0] >> np.uint64(32)).astype(np.int64), facts[:, 1].copy(), facts[:, 2].copy()
+    after = size - place
 
     def match(i: np.ndarray, j: np.ndarray) -> np.ndarray:
         both = size[i] + size[j]
-        most = np.minimum(place[i], place[j]) + 1 + np.minimum(size[i] - place[i], size[j] - place[j]) - 1
-        apart = np.bitwise_count(facts[i, 1:] ^ facts[j, 1:]).sum(1, dtype=np.int64)  # at most the words that only one of them has
-        return ((100 + PERCENT) * most >= PERCENT * both) & ((100 + PERCENT) * apart <= (100 - PERCENT) * both)
-
-    a, b = spanning_links(starts, match, few=64)
-    return ids[a], ids[b]
+        most = np.minimum(place[i], place[j]) + np.minimum(after[i], after[j])
+        out = (100 + PERCENT) * most >= PERCENT * both
+        i, j, both = i[out], j[out], both[out]
+        apart = np.bitwise_count(low[i] ^ low[j]).astype(np.int64) + np.bitwise_count(high[i] ^ high[j])  # at most the words that only one has
+        out[out] = (100 + PERCENT) * apart <= (100 - PERCENT) * both
+        return out
+
+    row = np.arange(len(size))
+    others = np.searchsorted(group + size, group + size * 100 // PERCENT, "right") - row - 1
+    large = np.diff(starts) > MANY
+    others[np.repeat(large, np.diff(starts))] = 0
+    found = [spanning_links(starts[g : g + 2], match) for g in np.flatnonzero(large)]
+    before = np.concatenate([[0], np.cumsum(others)])
+    edges = np.unique(np.searchsorted(before, np.arange(0, before[-1] + PAIRS, PAIRS)).clip(max=len(size)))
+    for first, last in zip(edges[:-1], edges[1:], strict=True):
+        i = np.repeat(row[first:last], others[first:last])
+        j = np.arange(before[first], before[last]) - before[i] + i + 1
+        near = match(i, j)
+        found.append((i[near], j[near]))
+    lowest = lowest_linked(len(size), *(np.concatenate([row[:0], *x]) for x in zip(*found, strict=True))) if found else row
+    return ids, ids[lowest]
 
 
 def _repeats(starts: np.ndarray, ids: np.ndarray, payloads: pa.Array) -> tuple[np.ndarray, np.ndarray]:

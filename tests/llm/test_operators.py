@@ -5,9 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plantflow.llm import chat, contamination, language, licenses, lines, mixing, personal, warc
+from plantflow.llm.groups import lowest_linked
 from plantflow.llm.edit_prints import compare_texts, fingerprints, likeness, near_texts
 from plantflow.llm.near_documents import near_documents
 from plantflow.operators.components import connected_components
@@ -164,3 +166,39 @@ def test_empty_tables(spark):
     assert personal.personal_data(none, personal.learn_field(none)).isEmpty()
     assert contamination.contamination(none, spark.createDataFrame([], "item_id string, text string")).isEmpty()
     assert warc.read_records(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"))).isEmpty()
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    pick = random.Random(5)
+    known = [f"w{i}" for i in range(60)]
+    plain = [pick.sample(known, pick.randint(3, 30)) for _ in range(12)]
+    rows, seen, expected = [], [], {}
+    for doc in range(60):
+        drawn = []
+        for _ in range(4):
+            own = list(pick.choice(plain))
+            for _ in range(pick.randint(0, 3)):
+                own[pick.randrange(len(own))] = pick.choice(known)
+            drawn.append(own)
+        rows.append((doc, "\n".join(map(" ".join, drawn))))
+        expected[doc] = []
+        for i, own in enumerate(map(set, drawn)):
+            if any(100 * len(own & x) >= 80 * len(own | x) for x in seen):
+                expected[doc].append(i)
+            seen.append(own)
+    got = {r.doc_id: r.removed for r in lines.repeated_lines(documents(spark, rows)).collect()}
+    assert got == expected
+
+
+def test_large_groups_of_lines_connect_alike(monkeypatch):
+    pick = np.random.default_rng(3)
+    facts = np.stack([pick.integers(5, 9, 300), pick.integers(0, 8, 300), pick.integers(0, 2, 300)], axis=1).astype(np.uint64)
+    payloads = pa.array([x.tobytes() for x in facts], pa.binary())
+    starts, ids = np.array([0, 40, 41, 300]), np.arange(300)
+
+    def parts():
+        return lowest_linked(300, *lines._likely(starts, ids, payloads)).tolist()
+
+    at_once = parts()
+    monkeypatch.setattr(lines, "MANY", 2)
+    assert parts() == at_once and len(set(at_once)) < 300
