@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
 from plantflow.functions.dates import month_start
+from plantflow.functions.numbers import to_comma_number
+from plantflow.functions.text import squeeze_key
 from plantflow.operators.enrichment import lots_enriched
 from plantflow.operators.lots import KEEP_MEASURES, lot_summary
-from plantflow.operators.standards import first_standard_rows, standards_first
+from plantflow.operators.standards import first_standard_rows, standards_first, with_standard_key
 from plantflow.plans import rosters
 from plantflow.sources.feeds import Feeds
 from plantflow.functions import sql_fragments as sqlf
@@ -86,6 +88,29 @@ def effective_rate_vs_standard(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG)
                     (actual / F.col("gph")).alias("ratio"))
 
 
+def standard_proposals(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Machines and parts produced without a standard, with the part's standard on another machine.
+
+    ``speed`` compares the rate achieved with the proposed one; the proposal is null when no other
+    machine has a usable standard for the part.
+    """
+    keyed = with_standard_key(feeds.standards)
+    firsts = keyed.groupBy("standard_key").agg(F.min("row_no").alias("row_no"))
+    made = (_enriched(feeds, cfg).join(firsts.select("standard_key"), "standard_key", "left_anti")
+            .groupBy(squeeze_key("machine").alias("machine_key"), squeeze_key("part_code").alias("part_key"))
+            .agg(F.sum("qty").alias("qty"), (F.sum("net_s") / F.lit(3600.0)).alias("net_h")))
+    usable = (keyed.join(firsts, ["standard_key", "row_no"])
+              .select(squeeze_key("part_code").alias("part_key"), "row_no", "part_name",
+                      to_comma_number("gph").alias("gph"), to_comma_number("mul").alias("mul"))
+              .filter((F.col("part_key") != "") & (F.col("gph") > 0) & (F.col("mul") > 0)))
+    proposed = usable.groupBy("part_key").agg(F.min(F.struct("row_no", "part_name", "gph", "mul")).alias("s"))
+    rate = F.col("qty") / F.col("net_h")
+    return made.join(proposed, "part_key", "left").select(
+        "machine_key", "part_key", "qty", "net_h", rate.alias("actual_rate"),
+        F.col("s.row_no").alias("from_row_no"), "s.part_name", "s.gph", "s.mul",
+        (rate / (F.col("s.gph") * F.col("s.mul"))).alias("speed"))
+
+
 # Reference SQL (DuckDB) of machine_history, for tests.
 MACHINE_HISTORY_SQL = f"""WITH {sqlf.lot_summary_cte()}
 SELECT l.machine, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS active_days,
@@ -128,3 +153,17 @@ g AS (SELECT standard_key, sum(net_s) AS net, sum(qty) AS qty FROM enriched GROU
 SELECT g.standard_key, net / 3600.0 AS net_h, qty, qty / mul / (net / 3600.0) AS actual_gph, gph,
   qty / mul / (net / 3600.0) / gph AS ratio
 FROM g JOIN f ON f.standard_key = g.standard_key WHERE f.gph > 0 AND f.mul > 0 AND net > 0"""
+
+STANDARD_PROPOSALS_SQL = f"""WITH {sqlf.enriched_cte()},
+sheet AS (SELECT row_no, part_name, {sqlf.comma_num('gph')} AS gph, {sqlf.comma_num('mul')} AS mul,
+    {sqlf.squeeze('part_code')} AS part_key, {sqlf.squeeze('machine')} || {sqlf.squeeze('part_code')} AS own_key
+  FROM part_standards),
+firsts AS (SELECT *, row_no = min(row_no) OVER (PARTITION BY own_key) AS first FROM sheet),
+usable AS (SELECT *, row_number() OVER (PARTITION BY part_key ORDER BY row_no, part_name) AS place
+  FROM firsts WHERE first AND gph > 0 AND mul > 0 AND part_key <> ''),
+made AS (SELECT {sqlf.squeeze('machine')} AS machine_key, {sqlf.squeeze('part_code')} AS part_key, sum(qty) AS qty,
+    sum(net_s) / 3600.0 AS net_h
+  FROM enriched WHERE standard_key NOT IN (SELECT own_key FROM sheet) GROUP BY 1, 2)
+SELECT machine_key, made.part_key, qty, net_h, qty / net_h AS actual_rate, row_no AS from_row_no, part_name, gph, mul,
+  qty / net_h / (gph * mul) AS speed
+FROM made LEFT JOIN usable ON usable.part_key = made.part_key AND place = 1"""

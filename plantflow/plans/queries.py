@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.config import DEFAULT_CONFIG
-from plantflow.operators import downtime, enrichment, graph, injection, lots as lot_ops, standards as std_ops, stops as stop_ops
+from plantflow.operators import calendar, downtime, enrichment, graph, injection, lots as lot_ops, standards as std_ops, stops as stop_ops
 from plantflow.plans import detail, history, injection_checks, oee_reports, profiling, publish, stop_lot_checks
 from plantflow.sources.feeds import load_feeds
 from plantflow.sources.workspace import run_dir, shared_dir
@@ -169,6 +169,10 @@ def weekly_oee_history(spark: SparkSession, base: str) -> DataFrame:
     return history.period_oee(load_feeds(spark, base), "week", CFG)
 
 
+def weekly_oee_history_reported(spark: SparkSession, base: str) -> DataFrame:
+    return history.weekly_oee_reported(load_feeds(spark, base), CFG)
+
+
 def monthly_oee(spark: SparkSession, base: str) -> DataFrame:
     return history.period_oee(load_feeds(spark, base), "month", CFG)
 
@@ -227,6 +231,10 @@ def lots_without_standard(spark: SparkSession, base: str) -> DataFrame:
     return detail.lots_without_standard(load_feeds(spark, base), CFG)
 
 
+def standard_proposals(spark: SparkSession, base: str) -> DataFrame:
+    return detail.standard_proposals(load_feeds(spark, base), CFG)
+
+
 def standards_unused(spark: SparkSession, base: str) -> DataFrame:
     return detail.standards_unused(load_feeds(spark, base), CFG)
 
@@ -309,6 +317,10 @@ def standard_key_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 # Publishing.
 
+def report_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return calendar.report_calendar(load_feeds(spark, base).roster, CFG)
+
+
 def daily_report(spark: SparkSession, base: str) -> DataFrame:
     return publish.daily_report_cells(load_feeds(spark, base), CFG)
 

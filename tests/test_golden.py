@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantflow.config import PlantConfig
+from plantflow.operators.calendar import report_calendar
 from plantflow.operators.enrichment import lots_enriched
 from plantflow.operators.injection import injection_unified
 from plantflow.plans import oee_reports, publish
+from plantflow.plans.history import weekly_oee_reported
 from plantflow.sources.feeds import FEED_SCHEMAS, Feeds
 
 CFG = PlantConfig(as_of=datetime(2024, 1, 16, 18, 0))
@@ -211,3 +213,17 @@ def test_wide_table_keeps_case_variants_apart(spark, feeds):
     assert cols == ["parada_Atasco", "parada_Falta material", "parada_Limpieza", "parada_atasco (2)"]
     b1 = by_key(wide.collect(), "machine", "part_code")[("B 1", "P10")]
     assert (b1["parada_Atasco"], b1["parada_atasco (2)"]) == (0.5, 0.1)
+
+
+def test_report_calendar_names_days_and_columns(feeds):
+    rows = by_key(report_calendar(feeds.roster, CFG).collect(), "report", "sheet", "sheet_col")
+    assert len(rows) == 2 * 4 + 5
+    assert rows[("daily", "B", 2)]["label"] == "15/01 (L)" and rows[("daily", "B", 3)]["day"] == date(2024, 1, 16)
+    assert rows[("weekly", "Resumen Semanal", 6)]["label"] == "16/01 (M)"
+
+
+def test_reported_weeks_use_logged_quantities(feeds):
+    rows = weekly_oee_reported(feeds, CFG).collect()
+    assert [(r["position"], r["machine"], r["days"], r["qty"]) for r in rows] == [
+        (1, "INY 2", 1, 800.0), (5, "B 1", 1, 1200.0), (10, "AC 1", 1, 500.0)]
+    assert {r["week"] for r in rows} == {date(2024, 1, 15)}
