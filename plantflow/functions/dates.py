@@ -7,6 +7,9 @@ invalid calendar dates (31/02) come out null.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +44,18 @@ def mdy_only(c) -> Column:
     return _gated(t, DMY4, "M/d/yyyy")
 
 
+def may_name_day(c, days: Iterable[date]) -> Column:
+    """Whether a cell may hold one of ``days``, in any layout the feeds use.
+
+    One search of the raw text, far cheaper than parsing it.  It passes every
+    cell that reads as one of the days and a few that read as others.
+    """
+    forms = {form for d in days for form in (
+        f"0?{d.day}/0?{d.month}/({d.year:04d}|{d.year % 100:02d})", f"0?{d.month}/0?{d.day}/{d.year:04d}",
+        f"{d.year:04d}-0?{d.month}-0?{d.day}")}
+    return col_of(c).rlike(f"(?<![0-9])({'|'.join(sorted(forms))})(?![0-9])") if forms else F.lit(False)
+
+
 def _stamp_parts(c):
     t = trim_text(c)
     ok = t.rlike(_STAMP)

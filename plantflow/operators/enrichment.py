@@ -22,7 +22,7 @@ from plantflow.functions.text import no_ascii_spaces, trim_keep_null
 from plantflow.operators.lots import kept_lot_rows, lot_summary_from_kept, present_measures
 from plantflow.sources.feeds import LOT_MEASURES
 from plantflow.operators.standards import first_standard_rows
-from plantflow.operators.stops import kept_stop_rows, stop_hours_by_key
+from plantflow.operators.stops import kept_stop_rows, stop_hours_by_key, stop_summary_from_kept
 
 DETAIL_COLUMNS = (
     "event_key", "day", "machine", "part_code", "qty", "net_s", "process_s",
@@ -31,25 +31,21 @@ DETAIL_COLUMNS = (
 )
 
 
-def _in_days(df: DataFrame, days: Optional[Sequence]) -> DataFrame:
-    if days is None:
-        return df
-    return df.filter(F.col("day").isin(list(days)))
-
-
 def lots_enriched(lots: DataFrame, stops: DataFrame, standards: DataFrame,
                   cfg: PlantConfig = DEFAULT_CONFIG, days: Optional[Sequence] = None,
-                  measures: Sequence[str] = LOT_MEASURES) -> DataFrame:
+                  measures: Sequence[str] = LOT_MEASURES, reasons: bool = True) -> DataFrame:
     """One row per lot group with stop hours, reason hours, standard and injection key.
 
-    ``days`` restricts both feeds to those production dates before any
-    aggregation; rows of a lot group and of its stops share the date, so the
+    ``days`` restricts both feeds to those production dates before they are
+    parsed; rows of a lot group and of its stops share the date, so the
     restricted table equals the full table's rows on those dates.
     ``measures`` limits the lot measures carried (the OEE figures need only
-    quantity, net and process time).
+    quantity, net and process time).  ``reasons=False`` sums the stops of a key
+    at once and leaves the reason hours empty.
     """
-    lot_groups = lot_summary_from_kept(_in_days(kept_lot_rows(lots, cfg, measures), days), cfg)
-    stop_keys = stop_hours_by_key(_in_days(kept_stop_rows(stops, cfg), days))
+    lot_groups = lot_summary_from_kept(kept_lot_rows(lots, cfg, measures, days), cfg)
+    kept_stops = kept_stop_rows(stops, cfg, days)
+    stop_keys = stop_hours_by_key(kept_stops) if reasons else stop_summary_from_kept(kept_stops)
     return enrich_groups(lot_groups, stop_keys, standards)
 
 

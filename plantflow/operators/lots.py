@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
-from plantflow.functions.dates import strict_dmy
+from plantflow.functions.dates import may_name_day, strict_dmy
 from plantflow.functions.keys import event_key, trimmed_event_key
 from plantflow.functions.numbers import parse_number, to_number
 from plantflow.functions.text import computed_once, trim_text
@@ -27,23 +27,26 @@ def present_measures(df: DataFrame) -> list:
     return [m for m in LOT_MEASURES if m in df.columns]
 
 
-def lot_rows_typed(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, measures=LOT_MEASURES) -> DataFrame:
+def lot_rows_typed(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, measures=LOT_MEASURES,
+                   exported: bool = True) -> DataFrame:
     """Every lot row typed: strict d/M/yyyy day, trimmed names, numeric measures, keep flag.
 
     Cells are trimmed in a first projection and parsed in a second, so each
     is trimmed once.  ``measures`` limits parsing to the measures a job
     needs (qty and net_s are always parsed for the keep rule): the typing
     is computed once per row behind a generator, which also means unused
-    columns are not pruned away automatically.
+    columns are not pruned away automatically.  ``exported=False`` leaves out
+    the export time, which few jobs read.
     """
     measures = _with_keep_measures(measures)
     text = ("day", "machine", "part_code", *measures)
-    trimmed = lots.select(*[trim_text(c).alias(c) for c in text], "exported_at")
+    stamp = ("exported_at",) if exported else ()
+    trimmed = lots.select(*[trim_text(c).alias(c) for c in text], *stamp)
     typed = trimmed.select(
         strict_dmy("day", trimmed=True).alias("day"),
         "machine", "part_code",
         *[parse_number(F.col(m)).alias(m) for m in measures],
-        F.col("exported_at"),
+        *stamp,
     )
     return computed_once(typed, {
         **{c: F.col(c) for c in typed.columns},
@@ -52,8 +55,13 @@ def lot_rows_typed(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, measures=
     })
 
 
-def kept_lot_rows(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, measures=LOT_MEASURES) -> DataFrame:
-    return lot_rows_typed(lots, cfg, measures).filter("kept")
+def kept_lot_rows(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, measures=LOT_MEASURES,
+                  days=None, exported: bool = False) -> DataFrame:
+    """Typed rows the summary keeps; rows of other days than ``days`` are dropped before they are parsed."""
+    if days is None:
+        return lot_rows_typed(lots, cfg, measures, exported).filter("kept")
+    near = lots.filter(may_name_day("day", days))
+    return lot_rows_typed(near, cfg, measures, exported).filter(F.col("kept") & F.col("day").isin(list(days)))
 
 
 def lot_group_sums(kept: DataFrame) -> DataFrame:

@@ -6,33 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
-from plantflow.functions.dates import stamp_part_columns, started_from_day, stop_start, stop_start_from_parts
+from plantflow.functions.dates import may_name_day, stamp_part_columns, started_from_day, stop_start, stop_start_from_parts
 from plantflow.functions.keys import trimmed_event_key
 from plantflow.functions.numbers import parse_number, to_hours_2dp, to_number
 from plantflow.functions.text import computed_once, trim_text
 from plantflow.functions import sql_fragments as sqlf
 
 
-def stop_rows_typed(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, started: bool = True) -> DataFrame:
+def stop_rows_typed(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, started: bool = True,
+                   exported: bool = True) -> DataFrame:
     """Every stop row typed: day-first start, seconds, reason, event key, keep flag.
 
     Built in stages (trim, split the start into date and time parts, parse)
     so each cell is trimmed and matched once.  ``started=False`` skips the
-    full start timestamp, which only the typed-rows view shows.
+    full start timestamp, which only the typed-rows view shows;
+    ``exported=False`` leaves out the export time.
     """
+    stamp = ("exported_at",) if exported else ()
     trimmed = stops.select(*[trim_text(c).alias(c) for c in ("start", "machine", "recipe", "seconds", "message")],
-                           "exported_at")
+                           *stamp)
     parts = trimmed.select("*", *[v.alias(k) for k, v in stamp_part_columns("start").items()])
     day, _ = stop_start_from_parts("_date_part", "_hh", "_mm", "_ss")
     dated = parts.select(day.alias("day"), "_hh", "_mm", "_ss", "machine", "recipe", "seconds", "message",
-                         "exported_at")
+                         *stamp)
     typed = dated.select(
         "day",
         *([started_from_day("day", "_hh", "_mm", "_ss").alias("started_at")] if started else []),
         "machine", "recipe",
         parse_number(F.col("seconds")).alias("seconds"),
         F.col("message").alias("reason"),
-        F.col("exported_at"),
+        *stamp,
     )
     return computed_once(typed, {
         **{c: F.col(c) for c in typed.columns},
@@ -41,8 +44,13 @@ def stop_rows_typed(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, started
     })
 
 
-def kept_stop_rows(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    return stop_rows_typed(stops, cfg, started=False).filter("kept")
+def kept_stop_rows(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, days=None,
+                   exported: bool = False) -> DataFrame:
+    """Typed stops within the length limit; those of other days than ``days`` are dropped before they are parsed."""
+    if days is None:
+        return stop_rows_typed(stops, cfg, False, exported).filter("kept")
+    near = stops.filter(may_name_day("start", days))
+    return stop_rows_typed(near, cfg, False, exported).filter(F.col("kept") & F.col("day").isin(list(days)))
 
 
 def stop_summary_from_kept(kept: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.config import DEFAULT_CONFIG
 from plantflow.operators import calendar, downtime, enrichment, graph, injection, lots as lot_ops, standards as std_ops, stops as stop_ops
-from plantflow.plans import detail, history, injection_checks, oee_reports, profiling, publish, stop_lot_checks
+from plantflow.plans import detail, detail_merge, history, injection_checks, oee_reports, profiling, publish, stop_lot_checks
 from plantflow.sources.feeds import load_feeds
 from plantflow.sources.workspace import run_dir, shared_dir
 
@@ -337,6 +337,12 @@ def daily_run(spark: SparkSession, base: str) -> DataFrame:
     return publish.daily_run(spark, load_feeds(spark, base), run_dir(spark, "daily-run"), CFG)
 
 
+def detail_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The detail table built up export date by export date, in a new folder."""
+    f = load_feeds(spark, base)
+    return detail_merge.merge_backlog(f.lots, f.stops, f.standards, run_dir(spark, "detail"), CFG)
+
+
 def daily_oee_backfill(spark: SparkSession, base: str) -> DataFrame:
     path = os.path.join(run_dir(spark, "oee-history"), "daily_oee")
     return publish.daily_oee_backfill(spark, load_feeds(spark, base), path, BACKFILL[0], BACKFILL[1], CFG)
