@@ -11,6 +11,8 @@ from plantflow.sources.workspace import written
 
 #: Documents of a lower rate would hardly ever be drawn.
 LEAST_RATE = 0.05
+#: Documents are near duplicates if they share at least this percentage of their runs of words.
+LEAST_SHARED = 80
 
 
 def _same(documents: DataFrame, frame: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    dropped = near_documents(docs).filter("not kept and doc_id is not null").select("doc_id").distinct()
+    dropped = near_documents(docs, LEAST_SHARED).filter("not kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(dropped.hint("merge"), "doc_id", "left_anti")
 
 

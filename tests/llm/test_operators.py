@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from plantflow.llm import chat, contamination, language, licenses, lines, mixing, personal, warc
 from plantflow.llm.groups import lowest_linked
 from plantflow.llm.edit_prints import compare_texts, fingerprints, likeness, near_texts
@@ -54,6 +55,13 @@ def test_near_documents_match_brute_force(spark):
     assert not got[None].kept
 
 
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
+    words = sentences(7, 1, 120)[0].split()
+    edited = " ".join("changed" if i in (40, 80) else x for i, x in enumerate(words))  # 106 of 126 runs of five words are shared
+    rows = [(1, " ".join(words)), (2, edited), (3, sentences(8, 1, 120)[0])]
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, documents(spark, rows), "").collect()} == {1, 3}
+
+
 def test_components_follow_long_chains(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 400), (7, 7)], "a long, b long")
     assert {r.component for r in connected_components(chain).collect()} == {0, 400}
