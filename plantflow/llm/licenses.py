@@ -4,12 +4,16 @@ The automaton holds every run of words of all licence templates together.  As a
 document streams through it, it tells at each word how long a run that ends there
 stands in some template.  Long runs are chained, in order and with small gaps, into
 the span of a template that they cover.
+
+A notice of one line is too short for that: it shares most of its words with the notices of
+other licences.  What names the licence there, such as "CC BY-NC 4.0", must stand whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +41,47 @@ TEMPLATES = {
     "gpl-3.0-notice": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
         option) any later version.""",
-    "gpl-3.0-reference": "This work is licensed under the GNU General Public License, version 3.",
     "bsd-terms": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer.""",
     "mpl-2.0-notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
         the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
-    "cc-by-4.0-reference": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
 }
 
+#: Short references to licences, and their labels; those of Creative Commons are added below.
+REFERENCES = {
+    "Apache License, Version 2.0": "apache-2.0-reference",
+    "GNU General Public License, version 2": "gpl-2.0-reference",
+    "GNU General Public License, version 3": "gpl-3.0-reference",
+    "GNU Lesser General Public License": "lgpl-reference",
+    "GNU Affero General Public License": "agpl-reference",
+    "Mozilla Public License 2.0": "mpl-2.0-reference",
+    "Mozilla Public License, v. 2.0": "mpl-2.0-reference",
+    "Mozilla Public License, version 2.0": "mpl-2.0-reference",
+    "BSD 2-Clause": "bsd-2-clause-reference",
+    "2-Clause BSD": "bsd-2-clause-reference",
+    "BSD 3-Clause": "bsd-3-clause-reference",
+    "3-Clause BSD": "bsd-3-clause-reference",
+    "CC0 1.0": "cc0-1.0-reference",
+}
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """References to the Creative Commons licences by code, link and name, with and without a version."""
+    commercial = {"": [""], "-nc": ["NonCommercial", "Non Commercial"]}
+    changes = {"": [""], "-sa": ["ShareAlike", "Share Alike"], "-nd": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivs"]}
+    for (nc, nc_names), (change, change_names), version in product(commercial.items(), changes.items(), ("", "1.0", "2.0", "2.5", "3.0", "4.0")):
+        code = f"by{nc}{change}"
+        label = f"cc-{code}-{version}-reference" if version else f"cc-{code}-reference"
+        if version or code != "by":  # "cc by" alone also stands in letters
+            yield f"CC {code} {version}", label
+        yield f"creativecommons.org/licenses/{code}/{version}", label
+        for names in product(nc_names, change_names):
+            yield f"Creative Commons Attribution {' '.join(names)} {version}", label
+
+
+REFERENCES.update(_creative_commons())
+
 #: Shorter runs say little; so many words may lie between runs of one span; a span covers this share of its template.
 LEAST_RUN, MOST_GAP, LEAST_COVERED = 4, 8, 0.4
 
@@ -115,6 +151,28 @@ class Automaton:
             yield state, len(tokens) - 1, length
 
 
+@cache
+def _references() -> tuple[dict[tuple[int, ...], str], np.ndarray, list[int]]:
+    """Labels by the words of each reference, the words that references begin with, and their sizes, largest first."""
+    labels = {tuple(_hashed(x)): label for x, label in REFERENCES.items()}
+    return labels, np.unique(np.array([x[0] for x in labels], dtype=np.uint64)), sorted({len(x) for x in labels}, reverse=True)
+
+
+def _referred(words: np.ndarray, bounds: np.ndarray, owner: np.ndarray) -> dict[int, list[tuple[str, float, int, int]]]:
+    """Spans of the references in each text; where several begin at one word, the longest counts."""
+    labels, begins, sizes = _references()
+    found: dict[int, list[tuple[str, float, int, int]]] = {}
+    for at in np.flatnonzero(np.isin(words, begins)).tolist():
+        own = int(owner[at])
+        following = tuple(words[at : min(at + sizes[0], int(bounds[own + 1]))].tolist())
+        for size in sizes:
+            if size <= len(following) and following[:size] in labels:
+                first = at - int(bounds[own])
+                found.setdefault(own, []).append((labels[following[:size]], 1.0, first, first + size - 1))
+                break
+    return found
+
+
 @cache
 def _prepared() -> tuple[Automaton, np.ndarray, list[int], list[tuple[np.ndarray, str]]]:
     templates = [_hashed(x) for x in TEMPLATES.values()]
@@ -168,10 +226,11 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     first, own = int(where[a]), int(owner[where[a]])
                     for state, end, length in automaton.runs(words[first : first + b - a].tolist(), LEAST_RUN):
                         runs.setdefault(own, []).append((state, first - int(bounds[own]) + end, length))
+            referred = _referred(words, bounds, owner)
             rows = []
             for i, (doc_id, n) in enumerate(zip(part["doc_id"].to_pylist(), np.diff(bounds).tolist(), strict=True)):
                 places = named.get(i, [])
-                spans = _spans(runs[i], automaton, sizes) if i in runs else []
+                spans = (_spans(runs[i], automaton, sizes) if i in runs else []) + referred.get(i, [])
                 rows.append({"doc_id": doc_id, "n_words": n, "n_base": len(places), "first_word": min(places)[0] if places else None,
                              "last_word": max(places)[0] if places else None, "base_labels": sorted({x for _, x in places}),
                              "spans": [dict(zip(("label", "covered", "first", "last"), x, strict=True)) for x in spans]})
@@ -183,7 +242,7 @@ def license_scan(documents: DataFrame) -> DataFrame:
 
     Returns one row per row of `documents`: doc_id, n_words, n_base (places of licence names),
     first_word and last_word (their smallest and largest first word, from 0), base_labels, labels (with
-    those of template spans), both sorted, score (the largest share of a template covered, 0.5 at least
+    those of spans), both sorted, score (the largest share of a template covered, one for a short reference, 0.5 at least
     if a licence is named) and spans (label, covered, first and last word).  Null and empty texts have
     no words and no labels.
     """

@@ -126,6 +126,27 @@ def test_license_spans(spark):
     assert got[3]["labels"] == [] and got[900].n_words == 0
 
 
+def test_one_line_license_notices(spark):
+    notices = {
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc-4.0-reference"],
+        "Licensed under CC BY 4.0.": ["cc-by-4.0-reference"],
+        "This work is licensed under CC BY-NC-SA 3.0": ["cc-by-nc-sa-3.0-reference"],
+        "Licensed under CC-BY-ND, see above": ["cc-by-nd-reference"],
+        "See https://creativecommons.org/licenses/by-sa/4.0/": ["cc-by-sa-4.0-reference"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by-4.0-reference"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["cc-by-nc-4.0-reference"],
+        "Licensed under the Apache License, Version 2.0.": ["apache", "apache-2.0-reference"],
+        "Released under the MIT License.": ["mit"],
+        "This work is licensed under the GNU General Public License, version 3.": ["gpl", "gpl-3.0-reference"],
+        "Send a cc by Friday": [],
+        "Licensed under CC": [],
+        "BY-NC 4.0": [],
+    }
+    got = {r.doc_id: r for r in licenses.license_scan(documents(spark, enumerate(notices))).collect()}
+    assert [got[i]["labels"] for i in range(len(notices))] == list(notices.values())
+    assert got[0].score == 1.0 and [(x["first"], x["last"]) for x in got[0].spans] == [(2, 6)]
+
+
 def test_fingerprints_follow_edits(spark):
     text, other = sentences(3, 2, 400)
     a, b, c, d = fingerprints([text, text[:500] + "inserted" + text[500:], other, text])
