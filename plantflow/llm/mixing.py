@@ -4,11 +4,16 @@ Domains are soft: a classifier fitted to a labelled table gives each document a
 each domain.  The rates solve a least-squares problem by projected gradient: they stay
 nonnegative and near one, while the expected tokens of each domain approach its target.  A step
 needs only one sum per domain over all documents, so documents never leave their tasks.
+
+The classifier reads words without case and punctuation.  Text that is shouted, strewn with symbols
+or repeats itself is often made of ordinary words, so it also reads how much of each a whole text holds.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,17 +25,45 @@ from plantflow.llm.classifier import Model, fit, sampled
 from plantflow.llm.words import NOT_ALPHANUMERIC, slices, word_hashes
 from plantflow.sources.workspace import written
 
-FEATURES = 1 << 16
+WORD_FEATURES = 1 << 16
+#: Bounds between levels of a share; each level of each of the three shares is a feature, of this value.
+LEVELS, STYLE = np.array([0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3, 0.5, 0.8]), 3.0
+FEATURES = WORD_FEATURES + 3 * (len(LEVELS) + 1)
 #: Weight of staying near a rate of one against reaching the targets; length of a step.
 NEAR_ONE, STEP = 0.01, 0.7
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+@cache
+def _kinds() -> np.ndarray:
+    """Of each code point: 1 for a small letter or one without case, 2 for a capital, 3 for punctuation and symbols, else 0."""
+    kinds = {"Lu": 2, "Lt": 2} | {x: 1 for x in ("Ll", "Lm", "Lo")} | {x: 3 for x in ("Pc", "Pd", "Ps", "Pe", "Pi", "Pf", "Po", "Sm", "Sc", "Sk", "So")}
+    return np.array([kinds.get(unicodedata.category(chr(x)), 0) for x in range(0x110000)], dtype=np.uint8)
+
+
+def _styles(texts: list[str | None], words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Three features of each text: the levels of capitals among letters, symbols among signs and words that repeat the last."""
+    texts = [x or "" for x in texts]
+    kinds = _kinds()[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in texts], dtype=np.int64)])
+
+    def counts(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
+
+    small, capital, symbol = (counts(kinds == x, ends) for x in (1, 2, 3))
+    again = np.concatenate([[False], words[1:] == words[:-1]])[: len(words)]
+    again[bounds[:-1][np.diff(bounds) > 0]] = False
+    shares = np.stack([capital / np.maximum(small + capital, 1), symbol / np.maximum(small + capital + symbol, 1),
+                       counts(again, bounds) / np.maximum(np.diff(bounds), 1)], axis=1)
+    return WORD_FEATURES + np.arange(3) * (len(LEVELS) + 1) + np.searchsorted(LEVELS, shares, side="right")
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of batches with the features of all words, each text's first word as an offset, and each text's style."""
     for batch in batches:
         for start, stop in slices(batch["text"]):
             part = batch.slice(start, stop - start)
             words, bounds = word_hashes(part["text"], NOT_ALPHANUMERIC)
-            yield part, (words >> np.uint64(48)).astype(np.int64), bounds
+            yield part, (words >> np.uint64(48)).astype(np.int64), bounds, _styles(part["text"].to_pylist(), words, bounds)
 
 
 def learn_domains(documents: DataFrame, labelled: DataFrame, most: int = 6_000) -> Model:
@@ -42,12 +75,12 @@ def learn_domains(documents: DataFrame, labelled: DataFrame, most: int = 6_000)
         return Model([], np.zeros((FEATURES + 1, 0)))
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words, bounds in _words(batches):
+        for part, words, bounds, styles in _words(batches):
             rows = []
-            for domain, order, a, b in zip(part["domain"].to_pylist(), part["order"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
+            for domain, order, a, b, style in zip(part["domain"].to_pylist(), part["order"].to_pylist(), bounds[:-1], bounds[1:], styles, strict=True):
                 at, n = np.unique(words[a:b], return_counts=True)
                 if len(at):
-                    rows.append((place[domain], at.astype(np.int32), n / np.sqrt(b - a), order))
+                    rows.append((place[domain], np.append(at, style).astype(np.int32), np.append(n / np.sqrt(b - a), [STYLE] * len(style)), order))
             yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["label", "at", "x", "order"]), schema=pa.schema(
                 [("label", pa.int32()), ("at", pa.list_(pa.int32())), ("x", pa.list_(pa.float64())), ("order", pa.int64())]))
 
@@ -63,11 +96,12 @@ def memberships(documents: DataFrame, model: Model) -> DataFrame:
     table = model.weights[:-1].astype(np.float32)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words, bounds in _words(batches):
+        for part, words, bounds, styles in _words(batches):
             sizes = np.diff(bounds)
             sums, full = np.zeros((len(part), len(model.labels))), np.flatnonzero(sizes)
             if len(full):
                 sums[full] = np.add.reduceat(table[words], bounds[full], axis=0, dtype=np.float64) / np.sqrt(sizes[full])[:, None]
+                sums[full] += STYLE * table[styles[full]].sum(1, dtype=np.float64)
             yield pa.record_batch([part["row"], part["doc_id"], pa.array(sizes), pa.array(list(model.probabilities(sums)), pa.list_(pa.float64()))],
                                   names=["row", "doc_id", "n_tokens", "domains"])
 

@@ -178,6 +178,17 @@ def test_rates_meet_targets(spark):
     assert {r.rate for r in mixing.mixing_rates(documents(spark, ODD), labels.limit(0), {"good": 1.0}).collect()} == {1.0}
 
 
+def test_rates_see_case_symbols_and_repeats(spark):
+    # Made-up texts of the same words, half of them spoilt.
+    spoil = [str.upper, lambda x: x.replace(" ", "*** "), lambda x: " ".join(w for w in x.split()[::5] for _ in range(5))]
+    rows = [(i, spoil[i % 3](x) if i % 2 else x) for i, x in enumerate(sentences(9, 600))]
+    labels = spark.createDataFrame([(i, "poor" if i % 2 else "good") for i in range(400)], "doc_id long, domain string")
+    got = [r for r in mixing.mixing_rates(documents(spark, rows), labels, {"good": 0.95, "poor": 0.05}).collect() if r.doc_id >= 400]
+    for kind in range(3):
+        assert np.mean([r.rate for r in got if r.doc_id % 2 and r.doc_id % 3 == kind]) < 0.3
+    assert np.mean([r.rate for r in got if r.doc_id % 2 == 0]) > 0.8
+
+
 def test_archives_read_back(spark):
     long = "<p>ü</p>" * 200
     rows = [(1, "http://a/", long), (2, None, long), (3, "http://c/", "short"), (4, "http://d/", "short"), (5, "http://e/", None), (None, "http://f/", "x")]
