@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 START, END = "<s>[", "</s>"
+#: Code points in each block that formatted text is cut into.
+BLOCK = 4096
 #: What is escaped, the backslash first, so that reading back in reverse order is exact.
 ESCAPES = (("\\", "\\-"), ("]", "\\)"), (END, "<\\/s>"))
 
@@ -65,11 +67,32 @@ def format_conversations(conversations: DataFrame, learned_role: str = "assistan
     return written.select("conv_id", F.array_join(F.transform("pieces", lambda x: x["piece"]), "").alias("formatted"), spans.alias("loss_spans"))
 
 
-def formatted_digests(formatted: DataFrame, learned_role: str = "assistant") -> DataFrame:
-    """What formatted conversations hold, read back from them: counts and digests of turns and learned texts."""
-    read = formatted.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"))
+def learned_texts(formatted: Column, spans: Column) -> Column:
+    """The texts that stand at `spans` of formatted text, unescaped.
+
+    Finding a code point means reading the text up to it, so the text is first cut into blocks, and each
+    span is cut from its own blocks.
+    """
+    def cut(blocks: Column, span: Column) -> Column:
+        first = span["start"] - 2  # the two signs before a text tell whether it is escaped
+        block = F.floor(first / BLOCK)
+        own = F.slice(blocks, (block + 1).cast("int"), (F.floor((span["end"] - 1) / BLOCK) - block + 1).cast("int"))
+        return F.substring(F.array_join(own, ""), (first - block * BLOCK + 1).cast("int"), (span["end"] - first).cast("int"))
+
+    def read(piece: Column) -> Column:
+        text = F.substring(piece, F.lit(3), F.length(piece))
+        return F.when(F.startswith(piece, F.lit("\\")), _unescaped(text)).otherwise(text)
+
+    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    # As the only element of an array, the blocks are made once and not for every span.
+    return F.transform(F.array(blocks), lambda x: F.transform(F.transform(spans, lambda span: cut(x, span)), read))[0]
+
+
+def formatted_digests(formatted: DataFrame) -> DataFrame:
+    """What formatted conversations hold, read back from them: counts and digests of turns and of the texts at `loss_spans`."""
+    read = formatted.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
+                            F.array_join(learned_texts(F.col("formatted"), F.col("loss_spans")), "").alias("learned"))
     lines = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform(F.filter("turns", lambda x: x["role"] == learned_role), lambda x: x["text"]), "")
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
-                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, odd ones included, against plain Python."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -106,6 +107,17 @@ def test_chat_reads_back(spark, text):
     assert got[1].formatted[end:] == "</s>" and got[1].formatted[:start].endswith("]")
 
 
+def test_learned_texts_are_cut_at_their_spans(spark):
+    # Made-up turns, long ones and ones that are escaped among them.
+    texts = ["plain", "", "\U0001f600é\n" * 3000, "a</s>\\-]" * 900, "x" * 4096, "end"]
+    rows = [(1, i, role, text) for i, text in enumerate(texts) for role in ("assistant", "user")]
+    frame = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    assert frame.select(chat.learned_texts(frame.formatted, frame.loss_spans)).first()[0] == texts
+    whole, part = (chat.formatted_digests(x).first() for x in (frame, frame.selectExpr("conv_id", "formatted", "slice(loss_spans, 1, 1) loss_spans")))
+    assert (whole.loss_chars, part.loss_chars) == (len("".join(texts)), len("plain"))
+    assert whole.loss_sha256 == hashlib.sha256("".join(texts).encode()).hexdigest() != part.loss_sha256
+
+
 def test_personal_data_patterns_and_agreement(spark):
     # Invented addresses and numbers.
     text = "write to a.b@c.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.300 and 10.0.0.30"
