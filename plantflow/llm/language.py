@@ -31,14 +31,14 @@ UNKNOWN = "und"
 
 @cache
 def _letters() -> np.ndarray:
-    return np.array([chr(x).isalpha() for x in range(1 << 16)])
+    return np.array([chr(x).isalpha() for x in range(0x110000)])
 
 
 def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Features of all n-grams of each text in order, and each text's first one as an offset."""
     lowered = [f"{x.lower()}  " if x else "  " for x in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letter = _letters()[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letter = _letters()[codes]
     codes = np.where(letter, codes, 0)
     at = np.flatnonzero(letter)
     first, second, third = codes[at], codes[at + 1], codes[np.minimum(at + 2, len(codes) - 1)]

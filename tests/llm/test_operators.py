@@ -78,6 +78,8 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang == r.lang_pred and r.score > 0.5 for r in found)
     odd = language.identify_languages(documents(spark, ODD), learned).collect()
     assert {r.doc_id for r in odd if r.lang_pred == "und"} == {900, 901, 902, 905}
+    beyond = language.identify_languages(documents(spark, [(1, "\U0001f600 \U0001f680\U0001f680"), (2, "\U00020000")]), learned)  # emoji; a letter
+    assert {r.doc_id for r in beyond.collect() if r.lang_pred == "und"} == {1}
     nothing = language.learn_languages(frame.limit(0))
     assert {r.lang_pred for r in language.identify_languages(frame, nothing).collect()} == {"und"}
 
