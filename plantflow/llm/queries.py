@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm import contamination, language, licenses, lines, mixing, personal, warc
+from plantflow.llm import contamination, language, licenses, lines, mixing, personal, ranked_search, repeated_passages, resampling, warc
 from plantflow.llm import near_documents as near
 
 
@@ -62,3 +62,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("base", lambda x: x["kind"])
     counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal.KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(joined["base"], 256).alias("base_sha256"), joined["spans"].alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the rank of those drawn for it."""
+    return resampling.resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that come closest to each benchmark item."""
+    return ranked_search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages that also stand elsewhere; the kept words as a digest."""
+    kept = repeated_passages.without_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

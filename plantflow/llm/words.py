@@ -36,6 +36,7 @@ NOT_ALPHANUMERIC = _separators((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 #: Bytes with A-Z lower-cased.
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[ord("A") : ord("Z") + 1] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -61,7 +62,7 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and each text's first word as an offset into them.
 
     The offsets have one entry more than there are texts.  A null has no words.
@@ -81,7 +82,7 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[
     starts, ends = edges[0::2], edges[1::2]  # each text ends with a separator, so every word has an end
     bits = max(21, int(len(raw)).bit_length())
     running = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum((LOWER[raw] + np.uint64(1)) * _powers(_BASE, bits)[: len(raw)], out=running[1:])
+    np.cumsum((letters[raw] + np.uint64(1)) * _powers(_BASE, bits)[: len(raw)], out=running[1:])
     hashes = (running[ends] - running[starts]) * _powers(_BASE_INVERSE, bits)[starts]
     return mixed(hashes), np.searchsorted(starts, bounds)
 
