@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from plantflow.functions.text import col_of, trim_text
 
+MILLION = 1e6
+#: Larger numbers do not fit a whole number of millionths.
+MOST_SCALED = 9e12
 # Optional sign, digits with an optional point and fraction, optional exponent.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -38,7 +41,17 @@ def to_hours_2dp(seconds) -> Column:
     return F.when(s > 0, F.rint(s / F.lit(3600.0) * F.lit(100.0)) / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
-def safe_ratio(num, den) -> Column:
-    """num / den when den > 0, else 0.0 (ANSI division by zero never runs)."""
-    n, d = col_of(num), col_of(den)
-    return F.when(d > 0, n / d).otherwise(F.lit(0.0))
+def exact_sum(c) -> Column:
+    """The sum of measures, the same for any order of the rows.
+
+    Doubles round differently in each order.  Measures are typed with few decimals, so they are summed as
+    whole millionths.  If one has more decimals, or the total is too large, the doubles are summed after all.
+    """
+    x = col_of(c)
+    scaled = F.rint(x * F.lit(MILLION))
+    fits = (F.abs(x) < F.lit(MOST_SCALED)) & (scaled / F.lit(MILLION) == x)
+    return F.coalesce(F.when(F.bool_and(fits), F.try_sum(scaled.try_cast("bigint")) / F.lit(MILLION)), F.sum(x))
+
+
+def exact_mean(c) -> Column:
+    return exact_sum(c) / F.count(col_of(c))

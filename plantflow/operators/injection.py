@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from plantflow.functions import sql_fragments as sqlf
 from plantflow.functions.dates import dmy_or_ymd, mdy_only
 from plantflow.functions.keys import injection_key, log_part_token
-from plantflow.functions.numbers import to_number
+from plantflow.functions.numbers import exact_sum, to_number
 from plantflow.functions.text import trim_text
 from plantflow.sources.feeds import LOG_COUNTERS
 
@@ -62,7 +62,7 @@ def group_log(rows: DataFrame, key_col: str = "injection_key") -> DataFrame:
     base = keyed.groupBy(key_col).agg(
         _first("day"), _first("machine"), _first("shift"), _first("notes"), _first("entered_at"),
         F.min("row_no").alias("first_row_no"),
-        *[F.sum(c).alias(c) for c in LOG_COUNTERS],
+        *[exact_sum(c).alias(c) for c in LOG_COUNTERS],
     )
     ops = (keyed.filter(F.col("operator_id").isNotNull())
            .groupBy(key_col, "operator_id").agg(F.min("row_no").alias("_seen"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
 from plantflow.functions.dates import may_name_day, strict_dmy
 from plantflow.functions.keys import event_key, trimmed_event_key
-from plantflow.functions.numbers import parse_number, to_number
+from plantflow.functions.numbers import exact_sum, parse_number, to_number
 from plantflow.functions.text import computed_once, trim_text
 from plantflow.sources.feeds import LOT_MEASURES
 from plantflow.functions import sql_fragments as sqlf
@@ -64,16 +64,17 @@ def kept_lot_rows(lots: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, measures=L
     return lot_rows_typed(near, cfg, measures, exported).filter(F.col("kept") & F.col("day").isin(list(days)))
 
 
-def lot_group_sums(kept: DataFrame) -> DataFrame:
+def lot_group_sums(kept: DataFrame, by=()) -> DataFrame:
     """Sum every measure present per (day, machine, part_code), before the process-time cap."""
-    return kept.groupBy(*GROUP_KEYS).agg(*[F.sum(m).alias(m) for m in present_measures(kept)])
+    return kept.groupBy(*GROUP_KEYS, *by).agg(*[exact_sum(m).alias(m) for m in present_measures(kept)])
 
 
-def lot_summary_from_kept(kept: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    sums = lot_group_sums(kept)
+def lot_summary_from_kept(kept: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, by=()) -> DataFrame:
+    """One row per lot group, and per value of the further columns in ``by``."""
+    sums = lot_group_sums(kept, by)
     return sums.select(
         event_key("day", "machine", "part_code").alias("event_key"),
-        *GROUP_KEYS,
+        *GROUP_KEYS, *by,
         *[F.least(F.col(m), F.lit(cfg.process_cap_s)).alias(m) if m == "process_s" else F.col(m)
           for m in present_measures(sums)],
     )

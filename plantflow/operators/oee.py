@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
+from plantflow.functions.numbers import exact_mean, exact_sum
 
 MEASURE_COLUMNS = ("oee", "availability", "performance", "quality", "rejects",
                    "qty", "net_h", "stop_h", "remaining_h")
@@ -34,14 +35,14 @@ def rollup(rows: DataFrame, keys: Sequence[str], qty_col: str = "qty") -> DataFr
         return F.coalesce(F.col(c), F.lit(0.0))
 
     return rows.groupBy(*keys).agg(
-        F.sum(z(qty_col)).alias("qty"),
-        F.sum(z("net_s")).alias("net_s"),
-        F.sum(z("process_s")).alias("process_s"),
+        exact_sum(z(qty_col)).alias("qty"),
+        exact_sum(z("net_s")).alias("net_s"),
+        exact_sum(z("process_s")).alias("process_s"),
         sum_hundredths("stop_h").alias("raw_stop_h"),
-        F.avg("gph_n").alias("gph_mean"),
-        F.avg("mul_n").alias("mul_mean"),
-        F.sum("gph_n").alias("gph_sum"),
-        F.sum("mul_n").alias("mul_sum"),
+        exact_mean("gph_n").alias("gph_mean"),
+        exact_mean("mul_n").alias("mul_mean"),
+        exact_sum("gph_n").alias("gph_sum"),
+        exact_sum("mul_n").alias("mul_sum"),
         F.count(F.lit(1)).alias("rows"),
     )
 

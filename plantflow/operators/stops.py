@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
 from plantflow.functions.dates import may_name_day, stamp_part_columns, started_from_day, stop_start, stop_start_from_parts
 from plantflow.functions.keys import trimmed_event_key
-from plantflow.functions.numbers import parse_number, to_hours_2dp, to_number
+from plantflow.functions.numbers import exact_sum, parse_number, to_hours_2dp, to_number
 from plantflow.functions.text import computed_once, trim_text
 from plantflow.functions import sql_fragments as sqlf
 
@@ -53,8 +53,8 @@ def kept_stop_rows(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, days=Non
     return stop_rows_typed(near, cfg, False, exported).filter(F.col("kept") & F.col("day").isin(list(days)))
 
 
-def stop_summary_from_kept(kept: DataFrame) -> DataFrame:
-    return kept.groupBy("event_key").agg(F.sum("seconds").alias("stop_s"))
+def stop_summary_from_kept(kept: DataFrame, by=()) -> DataFrame:
+    return kept.groupBy("event_key", *by).agg(exact_sum("seconds").alias("stop_s"))
 
 
 def stop_summary(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -63,7 +63,7 @@ def stop_summary(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFra
 
 
 def stops_by_reason_from_kept(kept: DataFrame) -> DataFrame:
-    return kept.groupBy("event_key", "reason").agg(F.sum("seconds").alias("stop_s"))
+    return kept.groupBy("event_key", "reason").agg(exact_sum("seconds").alias("stop_s"))
 
 
 def stops_by_reason(stops: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -79,7 +79,7 @@ def stop_hours_by_key(kept: DataFrame) -> DataFrame:
     """
     by_reason = stops_by_reason_from_kept(kept)
     return by_reason.groupBy("event_key").agg(
-        F.sum("stop_s").alias("stop_s"),
+        exact_sum("stop_s").alias("stop_s"),
         F.map_from_entries(F.collect_list(F.struct(
             F.col("reason"), to_hours_2dp("stop_s")))).alias("reason_h"),
     )

@@ -22,7 +22,7 @@ def _typed(feeds: Feeds) -> DataFrame:
 
 
 def _unified(feeds: Feeds, cfg: PlantConfig) -> DataFrame:
-    enriched = lots_enriched(feeds.lots, feeds.stops, feeds.standards, cfg, None, OEE_MEASURES)
+    enriched = lots_enriched(feeds.lots, feeds.stops, feeds.standards, cfg, None, OEE_MEASURES, reasons=False)
     return attach_lots(group_log(_typed(feeds)), enriched)
 
 
@@ -34,7 +34,7 @@ def _rate(rejects, qty):
 def injection_stage_counts(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows after the grouping and after the join to lots: the run's progress check."""
     grouped = group_log(_typed(feeds))
-    enriched = lots_enriched(feeds.lots, feeds.stops, feeds.standards, cfg, None, OEE_MEASURES)
+    enriched = lots_enriched(feeds.lots, feeds.stops, feeds.standards, cfg, None, OEE_MEASURES, reasons=False)
     joined = attach_lots(grouped, enriched)
     a = grouped.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("grouped").alias("stage"), "rows")
     b = joined.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("joined").alias("stage"), "rows")
@@ -48,7 +48,7 @@ def injection_without_lot(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG) -> Da
 
 def injection_lots_without_log(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     inj = feeds.roster.filter(F.col("kind") == "injection")
-    lots = rosters.only_machines(lots_enriched(feeds.lots, feeds.stops, feeds.standards, cfg, None, OEE_MEASURES), inj)
+    lots = rosters.only_machines(lots_enriched(feeds.lots, feeds.stops, feeds.standards, cfg, None, OEE_MEASURES, reasons=False), inj)
     keys = group_log(_typed(feeds)).select("injection_key")
     return (lots.join(keys, "injection_key", "left_anti")
             .select("event_key", "day", "machine", "part_code", "injection_key", "qty"))

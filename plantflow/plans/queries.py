@@ -13,9 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.config import DEFAULT_CONFIG
-from plantflow.operators import calendar, downtime, enrichment, graph, injection, lots as lot_ops, standards as std_ops, stops as stop_ops
-from plantflow.plans import detail, detail_merge, history, injection_checks, oee_reports, profiling, publish, stop_lot_checks
+from plantflow.operators import calendar, downtime, enrichment, graph, injection, lots as lot_ops, outages, standards as std_ops, stops as stop_ops
+from plantflow.plans import detail, detail_merge, history, injection_checks, oee_reports, products, profiling, publish, recovery, restatements, stop_lot_checks
 from plantflow.sources.feeds import load_feeds
+from plantflow.sources.quarantine import write_batch
 from plantflow.sources.workspace import run_dir, shared_dir
 
 CFG = DEFAULT_CONFIG
@@ -45,13 +46,13 @@ def lots_enriched(spark: SparkSession, base: str) -> DataFrame:
 
 def injection_unified(spark: SparkSession, base: str) -> DataFrame:
     f = load_feeds(spark, base)
-    enriched = enrichment.lots_enriched(f.lots, f.stops, f.standards, CFG, None, lot_ops.OEE_MEASURES)
+    enriched = enrichment.lots_enriched(f.lots, f.stops, f.standards, CFG, None, lot_ops.OEE_MEASURES, reasons=False)
     return injection.injection_unified(f.injection, f.roster, enriched)
 
 
 def injection_unified_as_written(spark: SparkSession, base: str) -> DataFrame:
     f = load_feeds(spark, base)
-    enriched = enrichment.lots_enriched(f.lots, f.stops, f.standards, CFG, None, lot_ops.OEE_MEASURES)
+    enriched = enrichment.lots_enriched(f.lots, f.stops, f.standards, CFG, None, lot_ops.OEE_MEASURES, reasons=False)
     return injection.injection_unified_as_written(f.injection, f.roster, enriched).select(
         *injection.AS_WRITTEN_COLUMNS)
 
@@ -107,12 +108,20 @@ def injection_rows_typed(spark: SparkSession, base: str) -> DataFrame:
         "rejects", "shots", "cavities", "logged_qty", "logged_qty_real", "injection_key")
 
 
+# Rows that the rules drop, stored in quarantine tables of a new folder.
+
 def lot_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return lot_ops.lot_rejects(load_feeds(spark, base).lots, CFG)
+    return recovery.quarantine_lots(load_feeds(spark, base).lots, run_dir(spark, "quarantine"), "all", CFG)
 
 
 def stop_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return stop_ops.stop_rejects(load_feeds(spark, base).stops, CFG)
+    return write_batch(stop_ops.stop_rejects(load_feeds(spark, base).stops, CFG), run_dir(spark, "quarantine"), "all")
+
+
+def rejected_lot_recovery(spark: SparkSession, base: str) -> DataFrame:
+    lots, quarantine = load_feeds(spark, base).lots, run_dir(spark, "quarantine")
+    recovery.quarantine_lots(lots, quarantine, "all", CFG)
+    return recovery.recover_lots(lots, quarantine, "all", CFG)
 
 
 def capped_process_time(spark: SparkSession, base: str) -> DataFrame:
@@ -163,8 +172,24 @@ def approx_distinct_parts(spark: SparkSession, base: str) -> DataFrame:
     return stop_lot_checks.approx_distinct_parts(load_feeds(spark, base).lots, CFG)
 
 
+def machine_outages(spark: SparkSession, base: str) -> DataFrame:
+    return outages.machine_outages(load_feeds(spark, base).stops, CFG)
+
+
+def hourly_standstill(spark: SparkSession, base: str) -> DataFrame:
+    return outages.hourly_standstill(load_feeds(spark, base).stops, CFG)
+
+
 # OEE over the whole history.
 
+def oee_restatements(spark: SparkSession, base: str) -> DataFrame:
+    return restatements.oee_restatements(load_feeds(spark, base), CFG)
+
+
+def oee_loss_waterfall(spark: SparkSession, base: str) -> DataFrame:
+    return products.oee_loss_waterfall(load_feeds(spark, base), CFG)
+
+
 def weekly_oee_history(spark: SparkSession, base: str) -> DataFrame:
     return history.period_oee(load_feeds(spark, base), "week", CFG)
 
@@ -243,8 +268,17 @@ def effective_rate_vs_standard(spark: SparkSession, base: str) -> DataFrame:
     return detail.effective_rate_vs_standard(load_feeds(spark, base), CFG)
 
 
+def product_monthly_output(spark: SparkSession, base: str) -> DataFrame:
+    shared_dir(spark)
+    return products.product_monthly_output(load_feeds(spark, base), CFG)
+
+
 # Injection log.
 
+def injection_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return products.injection_reconciliation(load_feeds(spark, base), CFG)
+
+
 def injection_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     return injection_checks.injection_stage_counts(load_feeds(spark, base), CFG)
 
@@ -278,7 +312,7 @@ def shift_output(spark: SparkSession, base: str) -> DataFrame:
 
 
 def injection_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return injection_checks.injection_rejects(load_feeds(spark, base))
+    return write_batch(injection_checks.injection_rejects(load_feeds(spark, base)), run_dir(spark, "quarantine"), "all")
 
 
 def duplicate_injection_entries(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ Spreadsheet exports name their columns in Spanish, with or without
 accents, in any case and sometimes twice.  Resolution works on the header
 names only (never on the rows): the first column whose normalised name
 matches a synonym wins, repeated names keep their first column, the stop
-export's seconds column may be found by substring, and missing optional
+export's seconds stand in the first column that names them in part, and missing optional
 measures are added as empty text.  A missing required column raises an
 error that names it.
 """
@@ -37,7 +37,6 @@ HEADER_SYNONYMS: Dict[str, Dict[str, Tuple[str, ...]]] = {
         "start": ("Inicio",),
         "machine": ("Nombre Maquina",),
         "recipe": ("Receta",),
-        "seconds": ("Cantidad de Segundos",),
         "message": ("Descripcion Mensaje",),
     },
     "part_standards": {
@@ -69,7 +68,7 @@ REQUIRED = {
     "part_standards": ("machine", "part_code", "part_name", "gph", "mul", "divisor"),
     "injection_log": ("day", "machine", "part_name"),
 }
-# Substrings that identify the stop export's seconds column when its usual name is absent.
+# The first header with one of these in it heads the stop export's seconds.
 SECONDS_HINTS = ("segundo", "cantidad")
 
 
@@ -87,19 +86,16 @@ def header_mapping(feed: str, headers: Sequence[str]) -> List[Tuple[int, str, st
     """(position, raw header, feed column) for every resolved column of a header row."""
     norm = [normalise_header(h) for h in headers]
     taken: Dict[str, int] = {}
+    if feed == "stop_log":
+        taken = {"seconds": i for i, h in reversed(list(enumerate(norm))) if any(s in h for s in SECONDS_HINTS)}
     for col, names in HEADER_SYNONYMS[feed].items():
         for n in names:
             hits = [i for i, h in enumerate(norm) if h == normalise_header(n) and i not in taken.values()]
             if hits:
                 taken[col] = hits[0]
                 break
-    if feed == "stop_log" and "seconds" not in taken:
-        for i, h in enumerate(norm):
-            if i not in taken.values() and any(s in h for s in SECONDS_HINTS):
-                taken["seconds"] = i
-                break
     for c in FEED_SCHEMAS[feed].fieldNames():
-        if c not in taken and c in headers and c not in HEADER_SYNONYMS[feed]:
+        if c not in taken and c in headers and c not in HEADER_SYNONYMS[feed] and c != "seconds":
             taken[c] = list(headers).index(c)
     missing = [c for c in REQUIRED[feed] if c not in taken]
     if missing:
@@ -109,17 +105,14 @@ def header_mapping(feed: str, headers: Sequence[str]) -> List[Tuple[int, str, st
 
 def resolve_headers(raw: DataFrame, feed: str) -> DataFrame:
     """Select and rename a raw export's columns into the feed's fixed schema, by position."""
-    headers = raw.columns
-    mapping = header_mapping(feed, headers)
-    by_pos = raw.toDF(*[f"_c{i}" for i in range(len(headers))])
-    picked = {c: F.col(f"_c{i}") for i, _, c in mapping}
+    return resolve_positions(raw.toDF(*[f"_c{i}" for i in range(len(raw.columns))]), raw.columns, feed)
+
+
+def resolve_positions(by_pos: DataFrame, headers: Sequence[str], feed: str, kept: Sequence[str] = ()) -> DataFrame:
+    """The same for columns named ``_c0``, ``_c1`` and so on, with the header row given apart; ``kept`` columns stay."""
+    picked = {c: F.col(f"_c{i}") for i, _, c in header_mapping(feed, headers)}
     out = []
     for f in FEED_SCHEMAS[feed].fields:
         src = picked.get(f.name)
         out.append((src if src is not None else F.lit(None)).cast(f.dataType).alias(f.name))
-    return by_pos.select(*out)
-
-
-def mapping_frame(spark, feed: str, headers: Sequence[str]) -> DataFrame:
-    rows = [(feed, i, h, c) for i, h, c in header_mapping(feed, headers)]
-    return spark.createDataFrame(rows, "table_name string, position int, raw_header string, column_name string")
+    return by_pos.select(*out, *kept)

@@ -41,7 +41,7 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 BATCH_QUERIES = [n for n, f in inspect.getmembers(q, inspect.isfunction)
                  if f.__module__ == q.__name__ and n not in ("daily_run", "daily_oee_backfill",
-                                                             "part_identity_components", "detail_table_wide")]
+                                                             "part_identity_components", "detail_table_wide", "product_monthly_output")]
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
