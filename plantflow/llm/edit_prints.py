@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from plantflow.llm.words import slices
 from plantflow.sources.workspace import written
 
 SLOTS, PERIOD = 128, 4096
+#: Bytes of text, in all columns, that are walked through together.
+TEXT_BYTES = 6_000_000
 #: With fewer texts left to walk through, each is finished alone.
 FEW = 12
 #: Slots in each key by which likely copies meet, and the number of keys.
@@ -109,9 +112,12 @@ def compare_texts(rows: DataFrame, keys: list[str], text: str, others: list[str]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch[text], 8_000_000):
+            for start, stop in slices(batch[text], TEXT_BYTES, *[batch[c] for c in others]):
                 part = batch.slice(start, stop - start)
-                prints = [fingerprints(part[c].to_pylist()) for c in names]
+                # Texts that stand in several columns or rows are walked through once.
+                every = pa.concat_arrays([pc.fill_null(part[c], "") for c in names]).dictionary_encode()
+                found = fingerprints(every.dictionary.to_pylist())
+                prints = found[every.indices.to_numpy()].reshape(len(names), len(part), SLOTS)
                 yield pa.RecordBatch.from_arrays(
                     [*[part[k] for k in keys], *[pa.array([x.tobytes().hex() for x in p]) for p in prints], *[pa.array(likeness(prints[0], p)) for p in prints[1:]]],
                     names=[*keys, *[f"{c}_print" for c in names], *[f"{c}_near" for c in others]])
@@ -128,7 +134,7 @@ def near_texts(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch["text"], 8_000_000):
+            for start, stop in slices(batch["text"], TEXT_BYTES):
                 part = batch.slice(start, stop - start)
                 prints = fingerprints(part["text"].to_pylist())
                 bands = np.ascontiguousarray(prints[:, : BANDS * BAND_SLOTS]).view(np.uint32).astype(np.int64)

@@ -26,6 +26,8 @@ from plantflow.sources.workspace import written
 FEATURES = 1 << 16
 #: Brings the weights of a text's features near one, where the penalties are meant to work.
 SCALE = 30.0
+#: Bytes of text read at once, characters of a long text, and n-grams whose weights are looked up together.
+TEXT_BYTES, PIECE, LOOKED_UP = 500_000, 1 << 20, 1 << 17
 UNKNOWN = "und"
 
 
@@ -34,8 +36,26 @@ def _letters() -> np.ndarray:
     return np.array([chr(x).isalpha() for x in range(0x110000)])
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """A long text cut after characters that are no letters, where no n-gram runs on."""
+    start = 0
+    while start < len(text):
+        end = start + PIECE
+        while end < len(text) and text[end - 1].isalpha():
+            end += 1
+        yield text[start:end]
+        start = end
+
+
 def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Features of all n-grams of each text in order, and each text's first one as an offset."""
+    if len(texts) == 1 and texts[0] and len(texts[0]) > PIECE:
+        features = np.concatenate([_ngrams([x])[0] for x in _pieces(texts[0])])
+        return features, np.array([0, len(features)])
+    return _ngrams(texts)
+
+
+def _ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     lowered = [f"{x.lower()}  " if x else "  " for x in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     letter = _letters()[codes]
@@ -45,14 +65,14 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     third = np.where(second, third, 0)
     pair = first * np.uint32(0x9E3779B1) + second + np.uint32(1)
     triple = (pair ^ pair >> np.uint32(15)) * np.uint32(0x85EBCA77) + third + np.uint32(2)
-    features = np.stack([(x ^ x >> np.uint32(13)) * np.uint32(0xC2B2AE3D) >> np.uint32(16) for x in (first, pair, triple)], axis=1)
+    features = np.stack([(x ^ x >> np.uint32(13)) * np.uint32(0xC2B2AE3D) >> np.uint32(16) for x in (first, pair, triple)], axis=1).astype(np.uint16)
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in lowered])])
     return features.ravel(), np.searchsorted(at, bounds) * 3
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for start, stop in slices(batch["text"]):
+        for start, stop in slices(batch["text"], TEXT_BYTES):
             part = batch.slice(start, stop - start)
             yield part, *ngrams(part["text"].to_pylist())
 
@@ -117,6 +137,11 @@ def learn_languages(texts: DataFrame, most: int = 8_000) -> LanguageModel:
     return LanguageModel(model, (model.weights[:-1] * idf[:, None] * SCALE).astype(np.float32))
 
 
+def _summed(table: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The sum of the features' rows, a bounded number of them at a time."""
+    return sum(table[features[i : i + LOOKED_UP]].sum(0, dtype=np.float64) for i in range(0, len(features), LOOKED_UP))
+
+
 def identify_languages(documents: DataFrame, learned: LanguageModel, columns: list[str] | None = None) -> DataFrame:
     """Add `lang_pred` and `score`, the likeliest learned language of the whole text and its probability.
 
@@ -133,13 +158,13 @@ def identify_languages(documents: DataFrame, learned: LanguageModel, columns: li
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column(text)):
+            for start, stop in slices(batch.column(text), TEXT_BYTES):
                 part = batch.slice(start, stop - start)
                 features, first = ngrams(part.column(text).to_pylist())
                 langs, scores = [UNKNOWN] * len(part), np.zeros(len(part))
                 full = np.flatnonzero(np.diff(first)) if model.labels else []
                 if len(full):
-                    sums = np.add.reduceat(table[features], first[full], axis=0, dtype=np.float64)
+                    sums = np.stack([_summed(table, features[a:b]) for a, b in zip(first[full], first[full + 1], strict=True)])
                     chances = model.probabilities(sums / np.diff(first)[full, None])
                     for i, best in zip(full, chances.argmax(1), strict=True):
                         langs[i] = model.labels[best]

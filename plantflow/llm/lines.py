@@ -4,7 +4,8 @@ A line's set holds its distinct words.  Words are ordered by rarity over the who
 counted in a table of fixed size.  Two sets that share at least 80 % of their union share a word among the rarest fifth
 of each (the prefix), so lines meet by prefix words only.  Length, position and a 128-bit
 summary of the set rule out most others there.  The rest forms families, within which the full sets are
-compared.  Words count as equal if their 32-bit hashes are.
+compared.  Lines are told apart by the 64-bit hashes of all their words.  Sets hold 32 bits of each, so two sets may
+look equal and still differ in a word, which the comparison takes into account.
 """
 
 from __future__ import annotations
@@ -66,14 +67,14 @@ def _split(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 words, bounds = word_hashes(pc.list_flatten(split))
                 step = rarity[(words & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
                 line = np.repeat(np.arange(len(own), dtype=np.uint64), np.diff(bounds))
-                key = distinct(line << np.uint64(40) | step << np.uint64(32) | words >> np.uint64(32))
+                key, at = np.unique(line << np.uint64(40) | step << np.uint64(32) | words >> np.uint64(32), return_index=True)
                 line, tokens = (key >> np.uint64(40)).astype(np.int64), key.astype(np.uint32)
                 bounds = np.searchsorted(line, np.arange(len(own) + 1))
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
                 digest = np.zeros(len(own), dtype=np.uint64)
                 if len(full):
-                    digest[full] = mixed(np.add.reduceat(mixed(tokens.astype(np.uint64)), bounds[full]) + sizes[full].astype(np.uint64))
+                    digest[full] = mixed(np.add.reduceat(mixed(words[at]), bounds[full]) + sizes[full].astype(np.uint64))
                 ids, rows = (part[c].take(pa.array(own)) for c in ("doc_id", "row"))
                 order = np.lexsort((number, rows.to_numpy(), pc.fill_null(ids, -(1 << 63)).to_numpy(), digest))
                 first = np.concatenate([[True], digest[order][1:] != digest[order][:-1]]) if len(order) else order
@@ -158,6 +159,8 @@ def _repeats(starts: np.ndarray, ids: np.ndarray, payloads: pa.Array) -> tuple[n
         shared = Shared([np.frombuffer(rows[i], dtype=np.uint32, offset=24) for i in order])
         for i in range(1, len(order)):
             near = np.flatnonzero(shared.similar(i, PERCENT)[:i])
+            if 100 * (shared.sizes[i] - 1) < PERCENT * (shared.sizes[i] + 1):  # too short for sets that look equal but are not
+                near = [j for j in near if rows[order[j]][24:] != rows[order[i]][24:]]
             if len(near):
                 found.append((first + order[i], first + order[near[0]]))
     a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T

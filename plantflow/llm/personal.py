@@ -63,7 +63,7 @@ def pattern_spans(text: str) -> list[Span]:
     """Matches of the four patterns, by kind and start; those that fail a kind's check are dropped."""
     found: list[Span] = [("email", a, b) for a, b in _emails(text)] if "@" in text else []
     if re.search("[0-9]", text):
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(part) <= 3 and int(part or 0) <= 255 for part in (x.lstrip("0") for x in m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = re.sub("[ -]", "", m[0])
             if 16 <= len(digits) <= 19 and _luhn(digits):

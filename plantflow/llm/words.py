@@ -107,9 +107,9 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     return mixed(out + short.astype(np.uint64)), first
 
 
-def slices(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
-    """Cut a batch into runs of rows whose texts hold about `most` bytes together."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+def slices(texts: pa.Array, most: int = BATCH_BYTES, *more: pa.Array) -> Iterator[tuple[int, int]]:
+    """Cut a batch into runs of rows whose texts, in all columns given, hold about `most` bytes together."""
+    sizes = np.cumsum(sum(pc.fill_null(pc.binary_length(x), 0).to_numpy(zero_copy_only=False).astype(np.int64) for x in (texts, *more)))
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
