@@ -2,8 +2,9 @@
 
 Domains are soft: a classifier fitted to a labelled table gives each document a probability of
 each domain.  The rates solve a least-squares problem by projected gradient: they stay
-nonnegative and near one, while the expected tokens of each domain approach its target.  A step
-needs only one sum per domain over all documents, so documents never leave their tasks.
+nonnegative and as near to one as they can, while the expected tokens of each domain meet its target.  Each domain has
+a price, and a document's rate follows from the prices alone.  So a step needs only sums over all documents, which
+never leave their tasks.
 
 The classifier reads words without case and punctuation.  Text that is shouted, strewn with symbols
 or repeats itself is often made of ordinary words, so it also reads how much of each a whole text holds.
@@ -29,8 +30,8 @@ WORD_FEATURES = 1 << 16
 #: Bounds between levels of a share; each level of each of the three shares is a feature, of this value.
 LEVELS, STYLE = np.array([0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3, 0.5, 0.8]), 3.0
 FEATURES = WORD_FEATURES + 3 * (len(LEVELS) + 1)
-#: Weight of staying near a rate of one against reaching the targets; length of a step.
-NEAR_ONE, STEP = 0.01, 0.7
+#: The fit ends when no domain misses its tokens by more than this share of all.
+MOST_ERROR = 1e-6
 
 
 @cache
@@ -109,50 +110,64 @@ def memberships(documents: DataFrame, model: Model) -> DataFrame:
     return rows.mapInArrow(predicted, "row long, doc_id long, n_tokens long, domains array<double>")
 
 
-def _rates(domains: np.ndarray, slopes: list[np.ndarray]) -> np.ndarray:
-    """Rates after the steps so far, each of which the slopes of the domains describe."""
-    rates = np.ones(len(domains))
-    for slope in slopes:
-        rates = np.maximum(0.0, rates - STEP * (domains @ slope + NEAR_ONE * (rates - 1)))
-    return rates
+def _rates(domains: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """Rates at given prices of the domains: one less a document's price, projected onto what is not negative."""
+    return np.maximum(0.0, 1.0 - domains @ prices)
 
 
-def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], steps: int = 25) -> DataFrame:
+def _totals(members: DataFrame, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens of each domain at the rates of these prices, and how they fall as each price rises."""
+    n = len(prices)
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((n + 1, n))
+        for rows in batches:
+            if len(rows):
+                domains, tokens = np.stack(rows["domains"].to_numpy()), rows["n_tokens"].to_numpy()
+                rates = _rates(domains, prices)
+                sums[0] += (rates * tokens) @ domains
+                sums[1:] += (domains * (tokens * (rates > 0))[:, None]).T @ domains
+        yield pd.DataFrame({"at": range(sums.size), "tokens": sums.ravel()})
+
+    rows = members.select("n_tokens", "domains").mapInPandas(summed, "at int, tokens double").groupBy("at").agg(F.sum("tokens")).collect()
+    sums = np.array([x for _, x in sorted(map(tuple, rows))]).reshape(n + 1, n)
+    return sums[0], sums[1:]
+
+
+def fitted_prices(members: DataFrame, wanted: np.ndarray, pull: float, steps: int = 30) -> np.ndarray:
+    """Prices at which the expected tokens of each domain meet its share, by projected gradient steps.
+
+    A step moves the prices along the error, divided by the curvature, so a few passes over the documents suffice.
+    """
+    prices = np.zeros(len(wanted))
+    present, _ = _totals(members, prices)
+    if not wanted.sum() or not present.sum():
+        return prices
+    goal, slack = wanted / wanted.sum() * present.sum(), pull * np.maximum(present, 1.0)
+    for _ in range(steps):
+        now, curvature = _totals(members, prices)
+        error = now - goal - slack * prices
+        if np.abs(error).max() <= MOST_ERROR * present.sum():
+            break
+        prices = prices + np.linalg.solve(curvature + np.diag(slack), error)
+    return prices
+
+
+def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], pull: float = 1e-4) -> DataFrame:
     """The rate at which to take each document: row, doc_id, n_tokens, domains, rate.
 
-    `targets` gives each domain's share of the tokens; domains without one have target 0.  If
-    nothing is labelled or no document has a token, all rates are one.  Null and empty texts have no tokens, and a rate
-    that moves no target.
+    `targets` gives each domain's share of the tokens; domains without one have target 0.  Of all rates that meet the
+    targets, these are nearest to one.  A larger `pull` keeps them nearer still and misses the targets by more: no text is
+    surely free of a domain, so a target of 0 would leave few documents.  If nothing is labelled or no
+    document has a token, all rates are one.  Null and empty texts have no tokens, and a rate that moves no target.
     """
     model = learn_domains(documents, labelled)
     members = written(memberships(documents, model), "memberships")
-    wanted = np.array([targets.get(x, 0.0) for x in model.labels])
-
-    def totals(slopes: list[np.ndarray]) -> np.ndarray:
-        def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums = np.zeros(len(wanted))
-            for rows in batches:
-                if len(rows):
-                    domains = np.stack(rows["domains"].to_numpy())
-                    sums += (_rates(domains, slopes) * rows["n_tokens"].to_numpy()) @ domains
-            yield pd.DataFrame({"domain": range(len(sums)), "tokens": sums})
-
-        rows = members.select("n_tokens", "domains").mapInPandas(summed, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
-        return np.array([x for _, x in sorted(map(tuple, rows))])
-
-    slopes: list[np.ndarray] = []
-    if model.labels and wanted.sum():
-        present = totals([])
-        if present.sum():
-            goal = wanted / wanted.sum() * present.sum()
-            now = present
-            for _ in range(steps):
-                slopes.append((now - goal) / np.maximum(present, 1.0))
-                now = totals(slopes)
+    prices = fitted_prices(members, np.array([targets.get(x, 0.0) for x in model.labels]), pull) if model.labels else np.zeros(0)
 
     def rated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield rows.assign(rate=_rates(np.stack(rows["domains"].to_numpy()), slopes) if len(rows) else 1.0)
+            yield rows.assign(rate=_rates(np.stack(rows["domains"].to_numpy()), prices) if len(rows) else 1.0)
 
     return members.mapInPandas(rated, "row long, doc_id long, n_tokens long, domains array<double>, rate double")
 

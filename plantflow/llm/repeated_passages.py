@@ -29,7 +29,7 @@ from plantflow.sources.workspace import written
 
 WINDOW_WORDS, RUN_WORDS = 35, 12
 #: Stretches of text in a group that still gets a tree, and bytes of text whose trees are built at once.
-MANY, TREE_BYTES = 10_000, 8_000_000
+MANY, TREE_BYTES = 10_000, 4_000_000
 
 KEYED = pa.schema([("key", pa.int64()), ("block", pa.int64()), ("n", pa.int64()), ("places", pa.binary())])
 

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from plantflow.llm import repeated_passages
+from plantflow.llm import mixing, repeated_passages
 from plantflow.llm.ranked_search import ranked_search
 from plantflow.llm.repeated_passages import without_repeated_passages
 from plantflow.llm.resampling import resampled
@@ -112,3 +112,17 @@ def test_deep_suffixes_need_equal_words_all_the_way():
     words = np.array([1, 2, 3, 4, 5, 9, 1, 2, 3, 4, 6, 9, 2, 3, 4, 5, 9])
     assert repeated_passages.deep_suffixes(words, np.array([0, 1, 6, 7, 12]), 4).tolist() == [True, True, True, False, True]
     assert repeated_passages.deep_suffixes(words, np.array([0, 1, 6, 7, 12]), 5).tolist() == [False, True, False, False, True]
+
+
+def test_mixing_meets_its_targets(spark):
+    draw = np.random.default_rng(1)
+    members = [(i, int(draw.integers(10, 500)), draw.dirichlet([6, 1.5, 0.4]).tolist()) for i in range(2000)]
+    frame = spark.createDataFrame([*members, (-1, 0, [0.4, 0.3, 0.3])], "doc_id long, n_tokens long, domains array<double>")
+    wanted = np.array([0.9, 0.08, 0.02])
+    prices = mixing.fitted_prices(frame, wanted, 1e-4)
+    domains, tokens = np.array([x for *_, x in members]), np.array([n for _, n, _ in members])
+    rates = np.maximum(0, 1 - domains @ prices)
+    got = (rates * tokens) @ domains
+    assert np.abs(got / got.sum() - wanted).max() < 0.01 and abs(got.sum() / tokens.sum() - 1) < 0.01
+    nearer = np.maximum(0, 1 - domains @ mixing.fitted_prices(frame, wanted, 0.05))
+    assert np.abs(nearer - 1).max() < np.abs(rates - 1).max()
