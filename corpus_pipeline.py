@@ -11,6 +11,8 @@ from plantflow.sources.workspace import written
 
 #: Documents of a lower rate would hardly ever be drawn.
 LEAST_RATE = 0.05
+#: How firmly rates stay near one, so that a doubt about a document does not remove it.
+PULL = 0.05
 #: Documents are near duplicates if they share at least this percentage of their runs of words.
 LEAST_SHARED = 80
 
@@ -45,7 +47,7 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the rate at which to draw them; those of almost no rate go."""
     domains = mixing.labelled_domains(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rates = mixing.mixing_rates(docs, domains, mixing.TARGETS).select(F.col("row").alias("rated row"), "rate").distinct()
+    rates = mixing.mixing_rates(docs, domains, mixing.TARGETS, PULL).select(F.col("row").alias("rated row"), "rate").distinct()
     kept = docs.drop("rate").join(rates.hint("merge"), F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")) == F.col("rated row"))
     return kept.filter(F.col("rate") >= LEAST_RATE).drop("rated row")
 
