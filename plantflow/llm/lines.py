@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.llm.groups import Shared, fixed_width, linked, lowest_linked, packed, spanning_links
-from plantflow.llm.words import distinct, mixed, slices, word_hashes
+from plantflow.llm.words import mixed, slices, word_hashes
 from plantflow.operators.components import connected_components
 from plantflow.sources.workspace import written
 
