@@ -95,17 +95,18 @@ def idle_day_measures() -> dict:
     return m
 
 
-def fill_report_grid(grid: DataFrame, measured: DataFrame, history: DataFrame, style: str) -> DataFrame:
+def fill_report_grid(grid: DataFrame, measured: DataFrame, history: DataFrame, style: str, by: Sequence[str] = ()) -> DataFrame:
     """Every (machine, day) of the grid with measures or report placeholders.
 
+    With ``by``, all three tables are also told apart by these columns.
     style 'daily': no history at all → all null; idle day → zero ratios.
     style 'weekly': no rows or net time not > 0 → all null.
     """
-    m = measured.select("machine", "day", *[F.col(c).alias("_" + c) for c in MEASURE_COLUMNS],
+    m = measured.select("machine", "day", *by, *[F.col(c).alias("_" + c) for c in MEASURE_COLUMNS],
                         F.col("net_s").alias("_net_s"))
-    g = grid.join(m, ["machine", "day"], "left")
+    g = grid.join(m, ["machine", "day", *by], "left")
     if style == "daily":
-        g = g.join(history.select("machine", F.lit(True).alias("_hist")), "machine", "left")
+        g = g.join(history.select("machine", *by, F.lit(True).alias("_hist")), ["machine", *by], "left")
         has_rows = F.col("_net_s").isNotNull()
         idle = idle_day_measures()
         out = {}

@@ -9,6 +9,8 @@ write them partitioned by sheet.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +33,18 @@ CELL_COLUMNS = ("sheet", "machine", "metric", "label", "value", "sheet_row", "sh
 _FORMATS = {"pct": percent_cell, "count": count_cell, "hours": hours_cell}
 
 
-def metric_cells(oee: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+def metric_cells(oee: DataFrame, cfg: PlantConfig = DEFAULT_CONFIG, by: Sequence[str] = ()) -> DataFrame:
     """Unpivot OEE rows (with sheet, block and day_idx) into one formatted cell per metric.
 
     Each metric has its own format, so the unpivot is an explode of
-    (metric, index, text) structs rather than a typed ``unpivot``.
+    (metric, index, text) structs rather than a typed ``unpivot``.  Columns in ``by`` are kept, in front.
     """
     entries = [F.struct(F.lit(name).alias("metric"), F.lit(i).alias("m"), _FORMATS[kind](F.col(src)).alias("value"))
                for i, (name, src, kind) in enumerate(METRIC_SOURCES)]
-    x = oee.select("sheet", "machine", "block", "day_idx", "day",
+    x = oee.select(*by, "sheet", "machine", "block", "day_idx", "day",
                    F.explode(F.array(*entries)).alias("c"))
     return x.select(
-        "sheet", "machine", "c.metric",
+        *by, "sheet", "machine", "c.metric",
         day_label("day", cfg.weekday_letters).alias("label"),
         "c.value",
         (F.lit(3) + F.col("block") * cfg.block_rows + F.col("c.m")).cast("int").alias("sheet_row"),

@@ -88,27 +88,32 @@ def effective_rate_vs_standard(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG)
                     (actual / F.col("gph")).alias("ratio"))
 
 
+def proposed_standards(standards: DataFrame) -> DataFrame:
+    """Each part's first usable standard in sheet order, on whatever machine: the draft for machines without one."""
+    keyed = with_standard_key(standards)
+    firsts = keyed.groupBy("standard_key").agg(F.min("row_no").alias("row_no"))
+    usable = (keyed.join(firsts, ["standard_key", "row_no"])
+              .select(squeeze_key("part_code").alias("part_key"), "row_no", "part_name",
+                      to_comma_number("gph").alias("gph"), to_comma_number("mul").alias("mul"))
+              .filter((F.col("part_key") != "") & (F.col("gph") > 0) & (F.col("mul") > 0)))
+    return usable.groupBy("part_key").agg(F.min(F.struct("row_no", "part_name", "gph", "mul")).alias("s")).select("part_key", "s.*")
+
+
 def standard_proposals(feeds: Feeds, cfg: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Machines and parts produced without a standard, with the part's standard on another machine.
 
     ``speed`` compares the rate achieved with the proposed one; the proposal is null when no other
     machine has a usable standard for the part.
     """
-    keyed = with_standard_key(feeds.standards)
-    firsts = keyed.groupBy("standard_key").agg(F.min("row_no").alias("row_no"))
-    made = (_enriched(feeds, cfg).join(firsts.select("standard_key"), "standard_key", "left_anti")
+    listed = with_standard_key(feeds.standards).select("standard_key").distinct()
+    made = (_enriched(feeds, cfg).join(listed, "standard_key", "left_anti")
             .groupBy(squeeze_key("machine").alias("machine_key"), squeeze_key("part_code").alias("part_key"))
             .agg(F.sum("qty").alias("qty"), (F.sum("net_s") / F.lit(3600.0)).alias("net_h")))
-    usable = (keyed.join(firsts, ["standard_key", "row_no"])
-              .select(squeeze_key("part_code").alias("part_key"), "row_no", "part_name",
-                      to_comma_number("gph").alias("gph"), to_comma_number("mul").alias("mul"))
-              .filter((F.col("part_key") != "") & (F.col("gph") > 0) & (F.col("mul") > 0)))
-    proposed = usable.groupBy("part_key").agg(F.min(F.struct("row_no", "part_name", "gph", "mul")).alias("s"))
     rate = F.col("qty") / F.col("net_h")
-    return made.join(proposed, "part_key", "left").select(
+    return made.join(proposed_standards(feeds.standards), "part_key", "left").select(
         "machine_key", "part_key", "qty", "net_h", rate.alias("actual_rate"),
-        F.col("s.row_no").alias("from_row_no"), "s.part_name", "s.gph", "s.mul",
-        (rate / (F.col("s.gph") * F.col("s.mul"))).alias("speed"))
+        F.col("row_no").alias("from_row_no"), "part_name", "gph", "mul",
+        (rate / (F.col("gph") * F.col("mul"))).alias("speed"))
 
 
 # Reference SQL (DuckDB) of machine_history, for tests.

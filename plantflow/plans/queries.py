@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.config import DEFAULT_CONFIG
 from plantflow.operators import calendar, downtime, enrichment, graph, injection, lots as lot_ops, outages, standards as std_ops, stops as stop_ops
-from plantflow.plans import detail, detail_merge, history, injection_checks, oee_reports, products, profiling, publish, recovery, restatements, stop_lot_checks
+from plantflow.plans import (
+    alerts, archive, detail, detail_merge, facts, history, injection_checks, oee_reports, products, profiling, publish, recovery,
+    restatements, standards_update, stop_lot_checks,
+)
 from plantflow.sources.feeds import load_feeds
 from plantflow.sources.quarantine import write_batch
 from plantflow.sources.workspace import run_dir, shared_dir
@@ -230,6 +233,10 @@ def downtime_by_sheet_month(spark: SparkSession, base: str) -> DataFrame:
     return history.downtime_by_sheet_month(load_feeds(spark, base), CFG)
 
 
+def oee_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return alerts.oee_alerts(load_feeds(spark, base), CFG)
+
+
 def idle_business_days(spark: SparkSession, base: str) -> DataFrame:
     return history.idle_business_days(spark, load_feeds(spark, base), DATA_SPAN[0], DATA_SPAN[1], CFG)
 
@@ -260,6 +267,10 @@ def standard_proposals(spark: SparkSession, base: str) -> DataFrame:
     return detail.standard_proposals(load_feeds(spark, base), CFG)
 
 
+def standards_impact(spark: SparkSession, base: str) -> DataFrame:
+    return standards_update.standards_impact(load_feeds(spark, base), CFG)
+
+
 def standards_unused(spark: SparkSession, base: str) -> DataFrame:
     return detail.standards_unused(load_feeds(spark, base), CFG)
 
@@ -273,6 +284,10 @@ def product_monthly_output(spark: SparkSession, base: str) -> DataFrame:
     return products.product_monthly_output(load_feeds(spark, base), CFG)
 
 
+def plant_daily_facts(spark: SparkSession, base: str) -> DataFrame:
+    return facts.publish_daily_facts(load_feeds(spark, base), f"{run_dir(spark, 'plant')}/daily_facts", CFG)
+
+
 # Injection log.
 
 def injection_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -363,6 +378,10 @@ def weekly_report(spark: SparkSession, base: str) -> DataFrame:
     return publish.weekly_report_cells(load_feeds(spark, base), CFG)
 
 
+def report_archive(spark: SparkSession, base: str) -> DataFrame:
+    return archive.archive_reports(load_feeds(spark, base), run_dir(spark, "archive"), *DATA_SPAN, CFG)
+
+
 def detail_table_wide(spark: SparkSession, base: str) -> DataFrame:
     return publish.detail_table_wide(load_feeds(spark, base), CFG)
 
