@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantflow.config import DEFAULT_CONFIG
 from plantflow.operators import calendar, downtime, enrichment, graph, injection, lots as lot_ops, outages, standards as std_ops, stops as stop_ops
 from plantflow.plans import (
-    alerts, archive, detail, detail_merge, facts, history, injection_checks, oee_reports, products, profiling, publish, recovery,
+    alerts, archive, detail, detail_merge, detail_versions as versions, facts, history, injection_checks, oee_reports, products, profiling, publish, recovery,
     restatements, standards_update, stop_lot_checks,
 )
 from plantflow.sources.feeds import load_feeds
@@ -396,6 +396,12 @@ def detail_upsert(spark: SparkSession, base: str) -> DataFrame:
     return detail_merge.merge_backlog(f.lots, f.stops, f.standards, run_dir(spark, "detail"), CFG)
 
 
+def detail_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every past state of the lot events' totals, built up from the exports in a new folder."""
+    f = load_feeds(spark, base)
+    return versions.version_backlog(f.lots, f.stops, run_dir(spark, "versions"), CFG)
+
+
 def daily_oee_backfill(spark: SparkSession, base: str) -> DataFrame:
     path = os.path.join(run_dir(spark, "oee-history"), "daily_oee")
     return publish.daily_oee_backfill(spark, load_feeds(spark, base), path, BACKFILL[0], BACKFILL[1], CFG)
