@@ -6,14 +6,15 @@ stands in some template.  Long runs are chained, in order and with small gaps, i
 the span of a template that they cover.
 
 A notice of one line is too short for that: it shares most of its words with the notices of
-other licences.  What names the licence there, such as "CC BY-NC 4.0", must stand whole.
+other licences.  What names the licence there, such as "CC BY-NC 4.0", must stand whole.  An
+automaton of such references tells where one ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,14 @@ TEMPLATES = {
         this list of conditions and the following disclaimer.""",
     "mpl-2.0-notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
         the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "isc-terms": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "zlib-terms": """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+        and to alter it and redistribute it freely, subject to the following restrictions: The origin of this software
+        must not be misrepresented; you must not claim that you wrote the original software.""",
+    "unlicense-terms": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+        modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+        binary, for any purpose, commercial or non-commercial, and by any means.""",
 }
 
 #: Short references to licences, and their labels; those of Creative Commons are added below.
@@ -103,6 +112,9 @@ class Automaton:
                 self.ends[last].add((number, place))
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
             self.ends[self.link[state]] |= self.ends[state]
+        #: States whose longest run is a whole template, and its number.
+        self.complete = {state: number for state, ends in enumerate(self.ends) for number, place in ends
+                         if self.length[state] == place + 1 == len(templates[number])}
 
     def _state(self, length: int, link: int, following: dict[int, int]) -> int:
         self.next.append(following)
@@ -134,42 +146,65 @@ class Automaton:
             self.link[new] = self._split(before, token)
         return new
 
-    def runs(self, tokens: list[int], least: int) -> Iterator[tuple[int, int, int]]:
-        """Runs of at least `least` tokens that no template continues: (state, end, length)."""
+    def statistics(self, tokens: list[int]) -> Iterator[tuple[int, int]]:
+        """The longest run that ends at each token and stands in a template: (state, length)."""
         state = length = 0
-        for at, token in enumerate(tokens):
-            if length >= least and token not in self.next[state]:
-                yield state, at - 1, length
+        for token in tokens:
             while state and token not in self.next[state]:
                 state = self.link[state]
                 length = self.length[state]
-            if token in self.next[state]:
-                state, length = self.next[state][token], length + 1
-            else:
-                length = 0
-        if length >= least:
-            yield state, len(tokens) - 1, length
+            state, length = (self.next[state][token], length + 1) if token in self.next[state] else (0, 0)
+            yield state, length
+
+    def runs(self, tokens: list[int], least: int) -> Iterator[tuple[int, int, int]]:
+        """Runs of at least `least` tokens that no template continues: (state, end, length)."""
+        found = [*self.statistics(tokens), (0, 0)]
+        for at, ((state, length), (_, following)) in enumerate(pairwise(found)):
+            if length >= least and following <= length:
+                yield state, at, length
+
+    def whole(self, tokens: list[int]) -> dict[int, tuple[int, int]]:
+        """Templates that stand whole in the tokens: first token to last token and number, the longest of each first one."""
+        found: dict[int, tuple[int, int]] = {}
+        for at, (state, length) in enumerate(self.statistics(tokens)):
+            while state:
+                if length == self.length[state] and state in self.complete:
+                    found[at - length + 1] = at, self.complete[state]
+                state = self.link[state]
+                length = self.length[state]
+        return found
+
+
+def _known_runs(words: np.ndarray, known: np.ndarray, owner: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+    """First and last place, exclusive, of each run of at least `least` known words in one text."""
+    where = np.flatnonzero(known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words)
+    apart = np.flatnonzero((np.diff(where) > 1) | (np.diff(owner[where]) > 0)) + 1
+    edges = np.concatenate([[0], apart, [len(where)]])
+    for a in np.flatnonzero(np.diff(edges) >= least):
+        yield int(where[edges[a]]), int(where[edges[a + 1] - 1]) + 1
+
+
+def _vocabulary(templates: list[list[int]]) -> np.ndarray:
+    return np.unique(np.concatenate([np.array(x, dtype=np.uint64) for x in templates]))
 
 
 @cache
-def _references() -> tuple[dict[tuple[int, ...], str], np.ndarray, list[int]]:
-    """Labels by the words of each reference, the words that references begin with, and their sizes, largest first."""
+def _references() -> tuple[Automaton, np.ndarray, list[str], int]:
+    """The automaton of all references, their words, their labels and the size of the shortest."""
     labels = {tuple(_hashed(x)): label for x, label in REFERENCES.items()}
-    return labels, np.unique(np.array([x[0] for x in labels], dtype=np.uint64)), sorted({len(x) for x in labels}, reverse=True)
+    templates = [list(x) for x in labels]
+    return Automaton(templates), _vocabulary(templates), list(labels.values()), min(map(len, templates))
 
 
 def _referred(words: np.ndarray, bounds: np.ndarray, owner: np.ndarray) -> dict[int, list[tuple[str, float, int, int]]]:
     """Spans of the references in each text; where several begin at one word, the longest counts."""
-    labels, begins, sizes = _references()
+    automaton, known, labels, least = _references()
     found: dict[int, list[tuple[str, float, int, int]]] = {}
-    for at in np.flatnonzero(np.isin(words, begins)).tolist():
-        own = int(owner[at])
-        following = tuple(words[at : min(at + sizes[0], int(bounds[own + 1]))].tolist())
-        for size in sizes:
-            if size <= len(following) and following[:size] in labels:
-                first = at - int(bounds[own])
-                found.setdefault(own, []).append((labels[following[:size]], 1.0, first, first + size - 1))
-                break
+    for start, stop in _known_runs(words, known, owner, least):
+        own = int(owner[start])
+        before = start - int(bounds[own])
+        for first, (last, number) in sorted(automaton.whole(words[start:stop].tolist()).items()):
+            found.setdefault(own, []).append((labels[number], 1.0, before + first, before + last))
     return found
 
 
@@ -177,7 +212,7 @@ def _referred(words: np.ndarray, bounds: np.ndarray, owner: np.ndarray) -> dict[
 def _prepared() -> tuple[Automaton, np.ndarray, list[int], list[tuple[np.ndarray, str]]]:
     templates = [_hashed(x) for x in TEMPLATES.values()]
     phrases = [(np.array(_hashed(x), dtype=np.uint64), label) for x, label in PHRASES.items()]
-    return Automaton(templates), np.unique(np.concatenate([np.array(x, dtype=np.uint64) for x in templates])), list(map(len, templates)), phrases
+    return Automaton(templates), _vocabulary(templates), list(map(len, templates)), phrases
 
 
 def _spans(runs: list[tuple[int, int, int]], automaton: Automaton, sizes: list[int]) -> list[tuple[str, float, int, int]]:
@@ -217,15 +252,11 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     at = at[words[at + k] == phrase[k]]
                 for x in at[owner[at] == owner[at + len(phrase) - 1]].tolist():
                     named.setdefault(int(owner[x]), []).append((x - int(bounds[owner[x]]), label))
-            where = np.flatnonzero(known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words)
-            apart = np.flatnonzero((np.diff(where) > 1) | (np.diff(owner[where]) > 0)) + 1
             runs: dict[int, list[tuple[int, int, int]]] = {}
-            edges = np.concatenate([[0], apart, [len(where)]])
-            for a, b in zip(edges[:-1], edges[1:], strict=True):
-                if b - a >= LEAST_RUN:
-                    first, own = int(where[a]), int(owner[where[a]])
-                    for state, end, length in automaton.runs(words[first : first + b - a].tolist(), LEAST_RUN):
-                        runs.setdefault(own, []).append((state, first - int(bounds[own]) + end, length))
+            for first, last in _known_runs(words, known, owner, LEAST_RUN):
+                own = int(owner[first])
+                for state, end, length in automaton.runs(words[first:last].tolist(), LEAST_RUN):
+                    runs.setdefault(own, []).append((state, first - int(bounds[own]) + end, length))
             referred = _referred(words, bounds, owner)
             rows = []
             for i, (doc_id, n) in enumerate(zip(part["doc_id"].to_pylist(), np.diff(bounds).tolist(), strict=True)):
