@@ -36,17 +36,19 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def sampled(rows: DataFrame, label: str, most: int) -> tuple[DataFrame, dict[str, float]]:
-    """About `most` labelled rows, as evenly over the labels as their counts allow.
+    """About `most` different labelled rows, as evenly over the labels as their counts allow.
 
     Also returns each label, in order, with how many of its rows stand for one in the sample.
-    Rows are chosen by the hash of all their columns, so that reruns choose the same ones.
+    Rows are chosen by the hash of all their columns, so that reruns choose the same ones.  Copies of
+    a row are one row here, however many there are.
     """
-    counts = {r[label]: r["count"] for r in rows.filter(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    labelled, content = rows.filter(F.col(label).isNotNull()), F.xxhash64(*rows.columns)
+    counts = {r[label]: r["n"] for r in labelled.groupBy(label).agg(F.approx_count_distinct(content, 0.02).alias("n")).collect()}
     if not counts:
         return rows.limit(0), {}
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, most / len(counts) / n))])
-    chance = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.filter(F.col(label).isNotNull() & (chance < share[F.col(label)])), {k: max(1.0, counts[k] * len(counts) / most) for k in sorted(counts)}
+    chance = F.pmod(content, F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return labelled.filter(chance < share[F.col(label)]).distinct(), {k: max(1.0, counts[k] * len(counts) / most) for k in sorted(counts)}
 
 
 def _fit_shard(features: int, classes: int, epochs: int, rate: float, l1: float, l2: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
