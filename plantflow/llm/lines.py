@@ -207,12 +207,12 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     Documents that had no words before stay as they are.  An `n_chars` column gets the new length; all others stay.
     """
-    repeats = repeated_lines(documents).filter(F.size("removed") > 0).select(F.col("row").alias("repeats row"), "removed")
+    repeats = repeated_lines(documents).filter(F.size("removed") > 0).select(F.col("row").alias("repeats row"), F.col("removed").alias("repeated lines"))
     row = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     joined = documents.join(repeats.hint("merge"), row == F.col("repeats row"), "left")
-    numbered = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed", i))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(numbered, "\n"))
-    out = joined.withColumn("text", text).filter(F.col("removed").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    numbered = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("repeated lines", i))
+    text = F.when(F.col("repeated lines").isNull(), F.col("text")).otherwise(F.array_join(numbered, "\n"))
+    out = joined.withColumn("text", text).filter(F.col("repeated lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(F.col("removed").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(documents.schema["n_chars"].dataType))
+        out = out.withColumn("n_chars", F.when(F.col("repeated lines").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(documents.schema["n_chars"].dataType))
     return out.select([F.col(f"`{c}`") for c in documents.columns])
