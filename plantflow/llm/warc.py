@@ -21,8 +21,9 @@ from plantflow.sources.workspace import run_dir, written
 
 #: Shorter payloads are always written out.
 LEAST_REVISIT = 1000
-#: A new archive starts beyond this size; ranges closer than GAP are read as one, of up to READ bytes.
-ARCHIVE_BYTES, GAP, READ = 1 << 30, 1 << 16, 1 << 23
+#: A new archive starts beyond this size; ranges closer than GAP are read as one, of up to READ bytes;
+#: a task reads ranges of about TASK bytes in all.
+ARCHIVE_BYTES, GAP, READ, TASK = 1 << 30, 1 << 16, 1 << 23, 1 << 26
 
 INDEX = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("url", pa.string()),
                    ("digest", pa.string()), ("page_id", pa.int64())])
@@ -133,7 +134,11 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Size and digest are those of the full payload; a revisit has no payload of its own.
     """
-    part = F.floor(F.col("offset") / F.lit(8 * READ))
-    rows = index.select("archive", "offset", "length", part.alias("part")).repartition("archive", "part").sortWithinPartitions("archive", "offset")
+    part = F.floor(F.col("offset") / F.lit(READ))
+    # The index is small beside the payloads, so the number of tasks follows what they will read.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // TASK)
+    rows = (index.select("archive", "offset", "length", part.alias("part")).repartition(tasks, "archive", "part")
+            .sortWithinPartitions("archive", "offset"))
     return rows.select("archive", "offset", "length").mapInArrow(
         _fetched, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
