@@ -123,9 +123,14 @@ def machine_spellings(feeds: Feeds) -> DataFrame:
                     F.coalesce(F.col("spelling") == F.col("roster_machine"), F.lit(False)).alias("exact")))
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (nulls equal), with their number of copies."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+def duplicate_rows(df: DataFrame, task_rows: int = 250_000) -> DataFrame:
+    """Groups of rows equal in every column (nulls equal), with their number of copies.
+
+    Nearly all rows differ, and a task holds those it compares.  They are therefore dealt out by their content before
+    any are counted, to as many tasks as the table needs for about ``task_rows`` rows each.
+    """
+    tasks = df.count() // task_rows + 1
+    return (df.repartition(tasks, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2))
 
 

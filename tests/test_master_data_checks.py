@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from conftest import sf_dir
 
+from plantflow.plans import profiling
 from plantflow.plans import queries as q
 
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -58,3 +59,11 @@ def test_duplicate_injection_entries(spark, folder):
         entries[tuple(v for k, v in r.asDict().items() if k != "row_no")].append(r.row_no)
     want = {(min(x), len(x), *sorted(x)) for x in entries.values() if len(x) > 1}
     assert {(r.first_row_no, r.copies, *r.row_nos) for r in q.duplicate_injection_entries(spark, folder).collect()} == want and want
+
+
+def test_copies_are_counted_in_tasks_of_few_rows(spark):
+    rows = [(str(n), None if n % 2 else "x") for n in range(1000)]
+    frame = spark.createDataFrame([*rows, rows[3], rows[4], rows[4]], "a string, b string")
+    found = profiling.duplicate_rows(frame, task_rows=100)
+    assert found.rdd.getNumPartitions() >= 10
+    assert sorted(map(tuple, found.collect())) == [("3", None, 2), ("4", "x", 3)]
