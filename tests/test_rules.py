@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from plantflow.config import PlantConfig
-from plantflow.functions.dates import dmy_or_ymd, mdy_only, stop_start, strict_dmy
+from plantflow.functions.dates import dmy_or_ymd, mdy_only, stamp_day, stop_start, strict_dmy
 from plantflow.functions.formatting import count_cell, hours_cell, percent_cell
 from plantflow.functions.keys import standard_key
 from plantflow.functions.numbers import to_comma_number, to_hours_2dp, to_number
@@ -77,3 +77,18 @@ def test_report_calendar():
     assert report_days("daily", sat) == [date(2024, 1, 11), date(2024, 1, 12)]
     tue = PlantConfig(as_of=datetime(2024, 1, 16, 18, 0))
     assert report_days("weekly", tue) == [date(2024, 1, d) for d in (10, 11, 12, 15, 16)]
+
+
+def test_the_day_of_a_stop_is_read_without_its_time(spark):
+    days = ("3/3/2025", "31/02/2025", "2025-3-9", "12/31/2025", "1/2/25", "x", "")
+    times = ("", " 6:02", " 23:59:59", " 24:00", " 9:60", " 09:05:60", " 7:5", " 19:30:", "  8:00")
+    cells = spark.createDataFrame([(d + t,) for d in days for t in times], "cell string")
+    both = cells.select("cell", stamp_day(trim_text("cell")).alias("day"), stop_start("cell")[0].alias("expected"))
+    assert both.filter("not (day <=> expected)").isEmpty() and both.filter("day is not null").count() == 4 * 3
+
+
+def test_cells_are_trimmed_like_python_strings(spark):
+    edges = ("", " ", "\u00a0", "\x1c", "\u3000 ", "\u200b", "\x00", "\x7f", "~", "ñ", "!")
+    texts = [a + middle + b for a in edges for b in edges for middle in ("", "a b", "ñ")]
+    found = spark.createDataFrame([(t,) for t in texts], "cell string").select("cell", trim_text("cell").alias("trimmed")).collect()
+    assert all(r.trimmed == r.cell.strip() for r in found)
