@@ -1,8 +1,8 @@
 """The archive of published reports: every tab as it stood on the evening of each business day.
 
 A run replaces the tabs of the one before, so past reports are rebuilt from the feeds.  A production day stands in the
-reports of a few business days only.  Each row is therefore dealt to those of these runs that could see it by its export
-time, and one pass over the feeds gives the figures of all runs.
+reports of a few business days only, and a row exported in time for one of these runs is seen by all later ones.  One pass
+over the feeds therefore sums each lot and its stops for all of these runs side by side, in one row.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.config import DEFAULT_CONFIG, PlantConfig
-from plantflow.functions.numbers import to_comma_number
+from plantflow.functions.numbers import exact_sum, to_comma_number, to_hours_2dp
 from plantflow.functions.text import col_of
 from plantflow.operators.enrichment import enrich_groups, with_rate_numbers
 from plantflow.operators.injection import attach_lots, group_log, injection_rows_typed
-from plantflow.operators.lots import KEEP_MEASURES, OEE_MEASURES, kept_lot_rows, lot_summary_from_kept
+from plantflow.operators.lots import GROUP_KEYS, KEEP_MEASURES, OEE_MEASURES, capped_lot_groups, kept_lot_rows
 from plantflow.operators.oee import MEASURE_COLUMNS, fill_report_grid, oee_measures, rollup
 from plantflow.operators.reports import metric_cells
-from plantflow.operators.stops import kept_stop_rows, stop_summary_from_kept
+from plantflow.operators.stops import kept_stop_rows
 from plantflow.plans import rosters
 from plantflow.plans.restatements import business_day_after
 from plantflow.sources.feeds import Feeds
@@ -51,18 +51,49 @@ def _seen_by_runs(rows: DataFrame, seen_at: str, first: date, last: date, cfg: P
     return rows.filter(F.weekday("day") < 5).withColumn("run_day", F.explode(seen))
 
 
+def _in_reports(rows: DataFrame, seen_at: str, first: date, last: date, cfg: PlantConfig) -> DataFrame:
+    """The rows that some run reports; ``missed`` counts the runs that report their day but came before their export."""
+    before = F.to_date(F.col(seen_at) - F.make_dt_interval(hours=F.lit(RUN_HOUR)))  # runs up to this date missed the row
+    missed = sum((business_day_after("day", n) <= before).cast("int") for n in range(cfg.weekly_days))
+    near = (F.weekday("day") < 5) & (F.col("day") <= F.lit(last)) & (business_day_after("day", cfg.weekly_days - 1) >= F.lit(first))
+    return rows.filter(near).withColumn("missed", missed).filter(F.col("missed") < cfg.weekly_days)
+
+
+def _detail(feeds: Feeds, first: date, last: date, cfg: PlantConfig) -> DataFrame:
+    """The detail table's rows with their sums as each run saw them: ``qty_0`` in the first run that reports the day, and so on."""
+    def seen(column: str) -> list[Column]:
+        return [exact_sum(F.when(F.col("missed") <= n, F.col(column))).alias(f"{column}_{n}") for n in range(cfg.weekly_days)]
+
+    lots = _in_reports(kept_lot_rows(feeds.lots, cfg, OEE_MEASURES, exported=True), "exported_at", first, last, cfg)
+    groups = lots.groupBy(*GROUP_KEYS).agg(*[c for m in OEE_MEASURES for c in seen(m)])
+    stops = _in_reports(kept_stop_rows(feeds.stops, cfg, exported=True), "exported_at", first, last, cfg)
+    totals = stops.groupBy("event_key").agg(exact_sum("seconds").alias("stop_s"), *seen("seconds"))
+    sums = [f"{m}_{n}" for m in (*OEE_MEASURES, "seconds") for n in range(cfg.weekly_days)]
+    keyed = capped_lot_groups(groups, cfg, [c for c in groups.columns if c not in GROUP_KEYS])
+    return with_rate_numbers(enrich_groups(keyed, totals, feeds.standards, carried=sums)).drop("reason_h", "stop_h")
+
+
+def _per_run(detail: DataFrame, first: date, last: date, cfg: PlantConfig) -> DataFrame:
+    """One detail row for each run that saw any of the lot."""
+    measures = (*OEE_MEASURES, "seconds")
+    runs = F.array(*[F.struct(F.lit(n).alias("n"), *[F.col(f"{m}_{n}").alias(m) for m in measures]) for n in range(cfg.weekly_days)])
+    rows = detail.select("event_key", "day", "machine", "part_code", "gph", "mul", "gph_n", "mul_n", "injection_key", F.inline(runs))
+    return (rows.filter(F.col("qty").isNotNull())
+            .withColumns({"run_day": business_day_after("day", F.col("n")), "process_s": F.least("process_s", F.lit(cfg.process_cap_s)),
+                          "stop_h": to_hours_2dp("seconds")})
+            .filter(F.col("run_day").between(F.lit(first), F.lit(last))).drop("n", "seconds"))
+
+
 def _measured(feeds: Feeds, first: date, last: date, cfg: PlantConfig) -> DataFrame:
     """OEE per run, machine and day: from the lots, and for injection machines from the operators' log."""
-    lots = _seen_by_runs(kept_lot_rows(feeds.lots, cfg, OEE_MEASURES, exported=True), "exported_at", first, last, cfg)
-    stops = _seen_by_runs(kept_stop_rows(feeds.stops, cfg, exported=True), "exported_at", first, last, cfg)
-    detail = written(enrich_groups(lot_summary_from_kept(lots, cfg, BY), stop_summary_from_kept(stops, BY), feeds.standards, BY)
-                     .drop("reason_h"), "archive-detail")
-    general = rollup(rosters.only_machines(with_rate_numbers(detail), rosters.general_reported(feeds.roster, cfg)), ["machine", "day", *BY])
+    detail = written(_detail(feeds, first, last, cfg), "archive-detail")
+    reported = rosters.only_machines(detail, rosters.general_reported(feeds.roster, cfg))
+    general = rollup(_per_run(reported, first, last, cfg), ["machine", "day", *BY])
 
     run_key = F.struct("run_day", "injection_key")
     log = _seen_by_runs(injection_rows_typed(feeds.injection, feeds.roster).filter("day is not null"), "entered_at", first, last, cfg)
     grouped = rosters.only_machines(group_log(log.withColumn("injection_key", run_key)), rosters.injection_reported(feeds.roster, cfg))
-    entries = (attach_lots(grouped, detail.withColumn("injection_key", run_key)).withColumn("run_day", F.col("injection_key.run_day"))
+    entries = (attach_lots(grouped, _per_run(detail, first, last, cfg).withColumn("injection_key", run_key)).withColumn("run_day", F.col("injection_key.run_day"))
                .withColumns({"gph_n": to_comma_number("gph"), "mul_n": to_comma_number("mul")}))
     injection = rollup(entries, ["machine", "day", *BY], qty_col="logged_qty")
     return oee_measures(general.unionByName(injection), cfg)

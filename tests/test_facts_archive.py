@@ -81,6 +81,20 @@ def test_archived_reports_are_those_of_their_evening(spark, tmp_path):
     assert spark.read.parquet(f"{out}/rows").count() == stored.count()
 
 
+def test_a_lot_is_summed_once_for_all_its_runs(spark):
+    """Made-up lot of a Monday: half of it is exported that day, the rest and its stop on Wednesday evening."""
+    feeds = load_feeds(spark, sf_dir("odd"))
+    monday, late = datetime(2025, 6, 2, 9), datetime(2025, 6, 4, 18)
+    lots = [("2/6/2025", "B 1", "P1", "10", "60", "20000", "0", "0", "0", "0", at) for at in (monday, late)]
+    stops = [("2/6/2025 8:00", "B 1", "P1", "3600", "Atasco", late)]
+    own = replace(feeds, lots=spark.createDataFrame(lots, feeds.lots.schema), stops=spark.createDataFrame(stops, feeds.stops.schema))
+    detail = archive._detail(own, FIRST, LAST, PlantConfig())
+    assert detail.count() == 1
+    runs = archive._per_run(detail, FIRST, LAST, PlantConfig()).orderBy("run_day").select("run_day", "qty", "process_s", "stop_h").collect()
+    early, full = (10.0, 20000.0, 0.0), (20.0, 32400.0, 1.0)
+    assert [tuple(r) for r in runs] == [(date(2025, 6, 2 + n), *(early if n < 3 else full)) for n in range(5)]
+
+
 def test_later_days_change_no_earlier_alert(spark):
     feeds = load_feeds(spark, sf_dir("odd"))
     early = replace(feeds, lots=feeds.lots.filter(~F.col("day").rlike("2026")))
